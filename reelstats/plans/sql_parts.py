@@ -31,13 +31,15 @@ def score_order(col: str) -> str:
     return f"CASE WHEN isnan({col}) THEN 1 WHEN {col} IS NULL THEN 2 ELSE 0 END, {col} DESC"
 
 
-def leaderboard_sql(labels: Sequence[str] = GENRE_LABELS, k: int = 10) -> str:
+def leaderboard_sql(
+    labels: Sequence[str] = GENRE_LABELS, k: int = 10, movies: str = "movies", ratings: str = "ratings"
+) -> str:
     return f"""
 SELECT genres, rank, rid, score FROM (
   SELECT g.label AS genres, m.mid AS rid, a.avg AS score,
          CAST(row_number() OVER (PARTITION BY g.label ORDER BY {score_order('a.avg')}, m.mid) AS INTEGER) AS rank
-  FROM movies m
-  JOIN (SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid) a ON a.mid = m.mid
+  FROM {movies} m
+  JOIN (SELECT mid, avg(score) AS avg FROM {ratings} GROUP BY mid) a ON a.mid = m.mid
   JOIN {labels_values(labels)} ON contains(lower(m.genres), lower(g.label))
 ) ranked WHERE rank <= {k}
 """
@@ -93,3 +95,18 @@ SELECT value, {ok} AS ok,
        g[3] AS tag, TRY_CAST(g[4] AS INTEGER) AS "timestamp"
 FROM ({_split(table, ',')})
 """
+
+
+def statistics_counts_sql(movies: str = "movies", ratings: str = "ratings", label: str = "result") -> str:
+    """Row counts of the four statistics tables over the given relations."""
+    return f"""
+SELECT 'rate_more_movies' AS {label}, count(*) AS rows FROM (SELECT DISTINCT mid FROM {ratings})
+UNION ALL
+SELECT 'rate_more_recently_movies', count(*)
+FROM (SELECT DISTINCT mid, {year_month_utc()} AS ym FROM {ratings})
+UNION ALL
+SELECT 'average_movies', count(*) FROM (SELECT DISTINCT mid FROM {ratings})
+UNION ALL
+SELECT 'genres_top_movies', count(*)
+FROM (SELECT DISTINCT genres FROM ({leaderboard_sql(GENRE_LABELS, 10, movies, ratings)}))
+"""

@@ -35,9 +35,7 @@ class Parsed:
 
     @property
     def rejects(self) -> DataFrame:
-        return self.both.filter(F.col("status") == REJECTED).select(
-            F.lit(self.source).alias("input"), F.col("line")
-        )
+        return self.both.filter(F.col("status") == REJECTED).select("input", "line")
 
 
 def _finish(
@@ -50,6 +48,7 @@ def _finish(
         rejected = F.lit(REJECTED)
     both = lines.select(
         *[F.when(ok, col).alias(name) for name, col in typed],
+        F.when(~ok, F.lit(source)).alias("input"),
         F.when(~ok, F.col("value")).alias("line"),
         F.when(ok, F.lit(LOADED)).otherwise(rejected).alias("status"),
     )
