@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def local_time(epoch_seconds: Column, zone: str = "UTC") -> Column:
-    """Wall-clock time (TIMESTAMP_NTZ) of epoch seconds in ``zone``.
+def local_epoch_seconds(epoch_seconds: Column, zone: str = "UTC") -> Column:
+    """Epoch seconds shifted by ``zone``'s offset at that instant (its own rules, daylight
+    saving included), i.e. the wall-clock time in ``zone`` counted as if it were UTC.
 
-    Built from a zone-free epoch so that neither the session nor the machine time zone
-    enters the result; ``convert_timezone`` applies the zone's own offset rules at each
-    instant.
+    ``from_utc_timestamp`` and ``unix_seconds`` work on instants, so the session time zone
+    does not enter the result.
     """
-    utc = F.timestamp_add("SECOND", epoch_seconds, F.expr(_EPOCH_NTZ))
     if zone.upper() in ("UTC", "Z", "GMT", "+00:00"):
-        return utc
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+        return epoch_seconds
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone))
+
+
+def local_time(epoch_seconds: Column, zone: str = "UTC") -> Column:
+    """Wall-clock time (TIMESTAMP_NTZ) of epoch seconds in ``zone``, built from a zone-free
+    epoch so that neither the session nor the machine time zone enters the result."""
+    return F.timestamp_add("SECOND", local_epoch_seconds(epoch_seconds, zone), F.expr(_EPOCH_NTZ))
 
 
 def year_month(epoch_seconds: Column, zone: str = "UTC") -> Column:
@@ -29,10 +34,12 @@ def year_month(epoch_seconds: Column, zone: str = "UTC") -> Column:
 
 
 MONTH_FUNCTION_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(ts INT, zone STRING) RETURNS INT
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(ts BIGINT, zone STRING) RETURNS INT
 RETURN CAST(
-  year(convert_timezone('UTC', zone, timestampadd(SECOND, ts, TIMESTAMP_NTZ '1970-01-01 00:00:00'))) * 100
-  + month(convert_timezone('UTC', zone, timestampadd(SECOND, ts, TIMESTAMP_NTZ '1970-01-01 00:00:00')))
+  year(timestampadd(SECOND, unix_seconds(from_utc_timestamp(timestamp_seconds(ts), zone)),
+                    TIMESTAMP_NTZ '1970-01-01 00:00:00')) * 100
+  + month(timestampadd(SECOND, unix_seconds(from_utc_timestamp(timestamp_seconds(ts), zone)),
+                       TIMESTAMP_NTZ '1970-01-01 00:00:00'))
   AS INT)
 """
 
