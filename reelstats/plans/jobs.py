@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.functions.time import year_month
 from reelstats.operators import genres, stats, tags, upsert
 from reelstats.schemas import GENRE_LABELS, MOVIES, RATINGS, TAGS, bind
 from reelstats.sources.lines import (
@@ -141,6 +142,32 @@ def load(
 
 # -- statistics -----------------------------------------------------------------------
 
+def movie_month_parts(ratings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per movie and month: rows (``count``), sum of non-null scores and their number.
+
+    The monthly counts are a projection of it, and per-movie counts and averages are sums
+    over its months, so all four statistics come from one scan and one shuffle of ratings.
+    """
+    return (
+        ratings.select("mid", year_month(F.col("timestamp"), zone).alias("yearmonth"), "score")
+        .groupBy("mid", "yearmonth")
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            F.sum("score").alias("total"),
+            F.count("score").alias("scored"),
+        )
+    )
+
+
+MONTHLY_SCHEMA = T.StructType(
+    [
+        T.StructField("mid", T.LongType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("yearmonth", T.IntegerType()),
+    ]
+)
+
+
 def stage_statistics(
     store: TableStore,
     movies: DataFrame,
@@ -151,14 +178,22 @@ def stage_statistics(
 ) -> Staged:
     """Write the four statistics tables without publishing them.
 
-    Counts and averages per movie come from one aggregation that is written once and read
-    back (cutting the lineage), then shared by three results; the monthly counts need a
-    second pass over ratings.
+    Ratings are scanned and shuffled once, into per-(movie, month) partial sums; that
+    written table is itself the monthly-count result (read through its declared columns).
+    Per-movie totals are summed from it, written once, and shared by the count, average
+    and leaderboard results.
     """
     movies = bind(movies, MOVIES)
     ratings = bind(ratings, RATINGS)
     spark = store.spark
-    totals_rel = store.stage("movie_count_and_average", stats.movie_count_and_average(ratings))
+    parts_rel = store.stage("rate_more_recently_movies", movie_month_parts(ratings, zone))
+    parts = spark.read.parquet(store.absolute(parts_rel))
+    per_movie = parts.groupBy("mid").agg(
+        F.sum("count").cast("bigint").alias("cnt"),
+        F.sum("total").alias("total"),
+        F.sum("scored").cast("bigint").alias("scored"),
+    ).select("mid", "cnt", F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg"))
+    totals_rel = store.stage("movie_count_and_average", per_movie)
     totals = spark.read.parquet(store.absolute(totals_rel))
     averages = totals.select("mid", "avg")
     top = genres.nest_leaderboard(
@@ -166,13 +201,14 @@ def stage_statistics(
             genres.genre_matches(genres.movie_scores(movies, averages), labels), k
         )
     )
+    staged = Staged()
+    staged.replace["rate_more_recently_movies"] = ([parts_rel], MONTHLY_SCHEMA)
+    staged.replace["movie_count_and_average"] = ([totals_rel], per_movie.schema)
     results = {
         "rate_more_movies": totals.select("mid", "cnt"),
-        "rate_more_recently_movies": stats.rate_more_recently_movies(ratings, zone),
         "average_movies": averages,
         "genres_top_movies": top,
     }
-    staged = Staged()
     for name, df in results.items():
         staged.replace[name] = ([store.stage(name, df)], df.schema)
     return staged
