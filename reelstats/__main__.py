@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from reelstats.plans import jobs, reports
+from reelstats.session import build_session
 from reelstats.sources.read import read_lines
 from reelstats.sources.store import TableStore
 
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True, help="output folder (Parquet)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"reelstats-{args.command}").getOrCreate()
+    spark = build_session(f"reelstats-{args.command}")
     if args.command == "report":
         getattr(reports, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return

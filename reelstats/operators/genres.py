@@ -140,16 +140,14 @@ def user_genre_profile(
 ) -> DataFrame:
     """Per user and label: ratings given on matching movies and their mean score.
 
-    Ratings are first reduced to one row per (uid, mid); each row then joins the bounded
-    label array of its movie (many-to-one on mid, so adaptive skew handling can split a
-    popular movie's partition) and is exploded per label.
+    Each rating joins the label array of its movie (one row per movie, at most
+    ``len(labels)`` labels), so the join is many-to-one on mid: adaptive execution
+    broadcasts the label side when its measured size allows and otherwise splits the
+    partition of a very popular movie. Rows are exploded per label and aggregated with
+    map-side partial sums; ratings are shuffled once, by (uid, label).
     """
-    per_pair = _score_parts(ratings, ["uid", "mid"])
-    joined = per_pair.join(movie_label_sets(movies, labels), "mid", "inner")
-    exploded = joined.select("uid", F.explode("labels").alias("label"), "rows", "total", "scored")
-    agg = exploded.groupBy("uid", "label").agg(
-        F.sum("rows").cast("bigint").alias("ratings"),
-        F.sum("total").alias("total"),
-        F.sum("scored").alias("scored"),
+    joined = ratings.select("uid", "mid", "score").join(movie_label_sets(movies, labels), "mid", "inner")
+    exploded = joined.select("uid", F.explode("labels").alias("label"), "score")
+    return exploded.groupBy("uid", "label").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("avg")
     )
-    return agg.select("uid", "label", "ratings", _mean().alias("avg"))
