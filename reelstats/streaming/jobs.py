@@ -169,9 +169,11 @@ def watermarked_daily_counts(ratings: DataFrame, lateness: str = "7 days") -> Da
     """Streaming counts per movie and UTC day, closed once the event-time watermark
     (latest rating time minus ``lateness``) passes the day's end.
 
-    Ratings that arrive for an already closed day are dropped by Spark's state handling.
-    Days are aligned to UTC midnight, so every day lies in exactly one calendar month.
-    Rows without a time cannot be placed and are left out.
+    Ratings that arrive for an already closed day are dropped by Spark's state handling
+    (Spark filters late rows with the watermark of the previous micro-batch, so a day can
+    receive a second, small closed count from rows that were one batch late; monthly sums
+    add both). Days are aligned to UTC midnight, so every day lies in exactly one calendar
+    month. Rows without a time cannot be placed and are left out.
     """
     timed = ratings.filter(F.col("timestamp").isNotNull()).withColumn(
         "event_time", F.timestamp_seconds(F.col("timestamp"))
