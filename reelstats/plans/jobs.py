@@ -59,16 +59,18 @@ class Staged:
     replace: dict[str, tuple[list[str], T.StructType]] = field(default_factory=dict)
     append: dict[str, tuple[list[str], T.StructType]] = field(default_factory=dict)
     counts: list[DataFrame] = field(default_factory=list)
+    meta: dict[str, dict] = field(default_factory=dict)
 
     def merge(self, other: Staged) -> Staged:
         return Staged(
             {**self.replace, **other.replace},
             {**self.append, **other.append},
             self.counts + other.counts,
+            {**self.meta, **other.meta},
         )
 
     def commit(self, store: TableStore, batches: Mapping[str, str] | None = None) -> int:
-        return store.commit(replace=self.replace, append=self.append, batches=batches)
+        return store.commit(replace=self.replace, append=self.append, batches=batches, meta=self.meta)
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -121,8 +123,9 @@ def stage_load(
     for table, key, split_by in LOOKUP_COPIES:
         rels, schema = staged.replace[table]
         rows = store.spark.read.schema(schema).parquet(*[store.absolute(r) for r in rels])
-        name, entry = stage_clustered_copy(store, table, rows, key, split_by)
-        staged.replace[name] = entry
+        name, (rels, copy_schema, facts) = stage_clustered_copy(store, table, rows, key, split_by)
+        staged.replace[name] = (rels, copy_schema)
+        staged.meta[name] = facts
     return staged
 
 

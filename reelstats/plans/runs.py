@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstats.plans import jobs
 from reelstats.plans import sql_parts as q
 from reelstats.schemas import MOVIE_COLUMNS
-from reelstats.sources.lookup import clustered_copy_name, lookup, stage_clustered_copy
+from reelstats.sources.lookup import clustered_copy_name, lookup, publish_copy, stage_clustered_copy
 from reelstats.sources.read import read_table, table_path
 
 _MOVIE_COLS = ", ".join('"describe"' if c == "describe" else c for c in MOVIE_COLUMNS)
@@ -157,10 +157,11 @@ SELECT {_MOVIE_COLS} FROM winners
 def _lookup(spark: SparkSession, tables_dir: str, table: str, key: str, split_by: str, ids) -> DataFrame:
     store = jobs.new_store(spark, f"lookup-{table}-{key}")
     name, entry = stage_clustered_copy(store, table, _t(spark, tables_dir, table), key, split_by)
-    store.commit(replace={name: entry})
+    publish_copy(store, name, entry)
     if callable(ids):
-        ids = ids(_t(spark, tables_dir, table))
-    return lookup(spark, store.read(clustered_copy_name(table, key)), key, ids)
+        # the parameter is chosen from the data: one id, taken to the driver as a value
+        ids = [row[0] for row in ids(_t(spark, tables_dir, table)).collect()]
+    return lookup(spark, store, clustered_copy_name(table, key), ids)
 
 
 def most_active_user(rows: DataFrame) -> DataFrame:

@@ -1,55 +1,102 @@
 """Key-clustered copies of a table for fast lookups by id.
 
-A copy is range-partitioned on the lookup key (with a second column to split a very
-frequent key across several files) and sorted within each file, so every Parquet file and
-row group covers a narrow key range. A lookup by a set of ids is a filter on the key that
-Spark pushes into the Parquet scan, which skips row groups whose min/max statistics cannot
-hold any of the ids. Large id sets are applied as a semi join instead of a literal list.
+A copy is written in bucket folders: ``_bucket = pmod(xxhash64(key), buckets)``, one
+folder per bucket, rows sorted by key inside each file. A lookup computes the buckets of
+its ids, so Spark reads only those folders (partition pruning), and the key filter pushed
+into the Parquet scan skips row groups inside them. Large id sets are applied as a semi
+join on (bucket, key), where dynamic partition pruning limits the folders read.
+
+Writing needs no sampling pass over the data. The shuffle is keyed by bucket and by a
+hash of a second column, so the rows of one very frequent key are written by several
+tasks, each to its own file in the key's bucket folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.sources.store import TableStore
 
+BUCKET = "_bucket"
 # Above this many ids a lookup joins with the id relation instead of a literal IN list.
 INLINE_IDS = 1000
+# Writers per bucket folder: how many tasks share one bucket (and so one hot key).
+SPLITS = 4
 
 
 def clustered_copy_name(table: str, key: str) -> str:
     return f"{table}_by_{key}"
 
 
-def clustered(df: DataFrame, key: str, split_by: str | None = None) -> DataFrame:
-    """``df`` laid out for lookups by ``key``."""
-    cols = [key] + ([split_by] if split_by else [])
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition of the session, so bucket folders follow the size
+    the cluster is tuned for."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def clustered(df: DataFrame, key: str, split_by: str | None, buckets: int) -> DataFrame:
+    """``df`` with a bucket column, shuffled by (bucket, split) and sorted by key."""
+    split = F.pmod(F.xxhash64(F.col(split_by)), F.lit(SPLITS)) if split_by else F.lit(0)
+    with_bucket = df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    return with_bucket.repartition(F.col(BUCKET), split).sortWithinPartitions(BUCKET, key)
 
 
 def stage_clustered_copy(
-    store: TableStore, table: str, df: DataFrame, key: str, split_by: str | None = None
-) -> tuple[str, tuple[list[str], T.StructType]]:
-    """Write a clustered copy without publishing it; returns (copy name, commit entry)."""
+    store: TableStore,
+    table: str,
+    df: DataFrame,
+    key: str,
+    split_by: str | None = None,
+    buckets: int | None = None,
+) -> tuple[str, tuple[list[str], T.StructType, dict]]:
+    """Write a clustered copy without publishing it; returns (copy name, commit entry).
+
+    The recorded schema carries the bucket column. Publish the copy with
+    ``copy_meta(key, buckets)`` as its table facts; ``lookup`` reads them.
+    """
+    buckets = buckets or default_buckets(store.spark)
     name = clustered_copy_name(table, key)
-    rel = store.stage(name, clustered(df, key, split_by))
-    return name, ([rel], df.schema)
+    rel = store.stage(name, clustered(df, key, split_by, buckets), partition_by=[BUCKET])
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    return name, ([rel], schema, copy_meta(key, buckets))
+
+
+def copy_meta(key: str, buckets: int) -> dict:
+    return {"key": key, "buckets": buckets}
+
+
+def publish_copy(store: TableStore, name: str, entry) -> None:
+    rels, schema, meta = entry
+    store.commit(replace={name: (rels, schema)}, meta={name: meta})
+
+
+def read_copy(store: TableStore, name: str) -> tuple[DataFrame, str, int]:
+    """The copy with its bucket column, its key and its bucket count."""
+    meta = store.meta(name)
+    return store.read(name), meta["key"], int(meta["buckets"])
 
 
-def lookup(
-    spark: SparkSession, copy: DataFrame, key: str, ids: Iterable[int] | DataFrame
-) -> DataFrame:
-    """Rows of ``copy`` whose ``key`` is in ``ids`` (a collection or a one-column relation)."""
+def lookup(spark: SparkSession, store: TableStore, name: str, ids: Iterable[int] | DataFrame) -> DataFrame:
+    """Rows of the copy whose key is in ``ids`` (a collection or a one-column relation),
+    without the bucket column."""
+    copy, key, buckets = read_copy(store, name)
+    columns = [c for c in copy.columns if c != BUCKET]
     if isinstance(ids, DataFrame):
-        wanted = ids.select(F.col(ids.columns[0]).cast(copy.schema[key].dataType).alias(key))
-        return copy.join(wanted.distinct(), key, "left_semi")
+        wanted = ids.select(F.col(ids.columns[0]).cast(copy.schema[key].dataType).alias(key)).distinct()
+        wanted = wanted.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+        return copy.join(wanted, [BUCKET, key], "left_semi").select(*columns)
     values = sorted({int(i) for i in ids})
-    if len(values) <= INLINE_IDS:
-        return copy.filter(F.col(key).isin(values))
-    schema = T.StructType([T.StructField(key, copy.schema[key].dataType)])
-    wanted = spark.createDataFrame([(v,) for v in values], schema)
-    return copy.join(wanted, key, "left_semi")
+    if len(values) > INLINE_IDS:
+        schema = T.StructType([T.StructField(key, copy.schema[key].dataType)])
+        return lookup(spark, store, name, spark.createDataFrame([(v,) for v in values], schema))
+    wanted_buckets = [bucket_of(F.lit(v).cast(copy.schema[key].dataType), buckets) for v in values]
+    found = copy.filter(F.col(BUCKET).isin(wanted_buckets) & F.col(key).isin(values))
+    return found.select(*columns)

@@ -38,6 +38,30 @@ def test_recent_window_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in plan
 
 
-def test_lookup_filter_reaches_the_scan(spark, sf001):
+def test_lookup_reads_only_the_ids_bucket(spark, sf001):
     plan = plan_of(runs.ratings_of_movies(spark, sf001))
-    assert "PushedFilters: [In(mid, [7])]" in plan or "EqualTo(mid,7)" in plan
+    assert "PartitionFilters: [isnotnull(_bucket" in plan
+    assert "PushedFilters: [IsNotNull(mid), EqualTo(mid,7)]" in plan or "In(mid, [7])" in plan
+
+
+def test_lookup_by_relation_prunes_buckets(spark, sf001, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from reelstats.sources.lookup import lookup, publish_copy, stage_clustered_copy
+    from reelstats.sources.read import read_table
+    from reelstats.sources.store import TableStore
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    ratings = read_table(spark, sf001, "ratings")
+    name, entry = stage_clustered_copy(store, "ratings", ratings, "uid", "mid")
+    publish_copy(store, name, entry)
+    ids = ratings.select("uid").distinct().filter(F.col("uid") % 50 == 0)
+    found = lookup(spark, store, name, ids)
+    expected = ratings.join(ids, "uid", "left_semi")
+    from tests.compare import rows_of
+
+    assert rows_of(found) == rows_of(expected)
+    many = [r.uid for r in ids.collect()] * 1 + list(range(10**6, 10**6 + 1500))
+    assert rows_of(lookup(spark, store, name, many)) == rows_of(expected)
