@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from reelstats.functions.time import year_month
 from reelstats.operators import genres, stats, tags, upsert
+from reelstats.operators.merge import merge_by_key
 from reelstats.schemas import GENRE_LABELS, MOVIES, RATINGS, TAGS, bind
 from reelstats.sources.lines import (
     LOADED,
@@ -309,7 +310,7 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum("score").alias("total"),
-        F.count("score").alias("scored"),
+        F.count("score").cast("bigint").alias("scored"),
     )
 
 
@@ -325,17 +326,16 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
     """
     if batch_id not in store.applied_batches(MOVIE_TOTALS):
         parsed = parse_rating_lines(rating_lines)
-        delta = rating_totals(parsed.rows).select(
-            "mid", F.col("cnt").alias("d_cnt"), F.col("total").alias("d_total"), F.col("scored").alias("d_scored")
-        )
-        merged = store.read(MOVIE_TOTALS).join(delta, "mid", "full").select(
-            "mid",
-            (F.coalesce("cnt", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).alias("cnt"),
-            F.when(F.col("total").isNull(), F.col("d_total"))
-            .when(F.col("d_total").isNull(), F.col("total"))
-            .otherwise(F.col("total") + F.col("d_total"))
-            .alias("total"),
-            (F.coalesce("scored", F.lit(0)) + F.coalesce("d_scored", F.lit(0))).alias("scored"),
+        delta = rating_totals(parsed.rows)
+        merged = merge_by_key(
+            store.read(MOVIE_TOTALS),
+            delta,
+            ["mid"],
+            [
+                F.sum("cnt").cast("bigint").alias("cnt"),
+                F.sum("total").alias("total"),
+                F.sum("scored").cast("bigint").alias("scored"),
+            ],
         )
         rel = store.stage(MOVIE_TOTALS, merged)
         rej_rel = store.stage(REJECTED_LINES, parsed.rejects)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.time import year_month
 from reelstats.operators import genres, tags, upsert
+from reelstats.operators.merge import merge_by_key
 from reelstats.plans.jobs import REJECTS_SCHEMA
 from reelstats.schemas import GENRE_LABELS, MOVIE_COLUMNS, RATINGS, TAGS, bind
 from reelstats.sources.lines import LOADED, parse_rating_lines, parse_tag_lines
@@ -62,11 +63,20 @@ def score_totals(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_totals(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``delta`` totals to ``stored`` totals per key (null keys group together)."""
-    return stored.unionByName(delta).groupBy(*keys).agg(
-        F.sum("cnt").cast("bigint").alias("cnt"),
-        F.sum("total").alias("total"),
-        F.sum("scored").cast("bigint").alias("scored"),
+    """Add ``delta`` totals to ``stored`` totals per key.
+
+    Only the stored rows of keys present in the batch are re-aggregated; the others pass
+    through a broadcastable anti join without being shuffled.
+    """
+    return merge_by_key(
+        stored,
+        delta,
+        keys,
+        [
+            F.sum("cnt").cast("bigint").alias("cnt"),
+            F.sum("total").alias("total"),
+            F.sum("scored").cast("bigint").alias("scored"),
+        ],
     )
 
 
@@ -90,10 +100,8 @@ def fold_monthly_counts(store: TableStore, batch: DataFrame, zone: str = "UTC")
         .groupBy("mid", "yearmonth")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    stored = _read_or_empty(store, name, delta)
-    merged = stored.unionByName(delta).groupBy("mid", "yearmonth").agg(
-        F.sum("count").cast("bigint").alias("count")
-    ).select("mid", "count", "yearmonth")
+    stored = _read_or_empty(store, name, delta.select("mid", "count", "yearmonth"))
+    merged = merge_by_key(stored, delta, ["mid", "yearmonth"], [F.sum("count").cast("bigint").alias("count")])
     rel, _ = _stage(store, name, merged)
     return {name: ([rel], merged.schema)}
 
@@ -150,15 +158,20 @@ TAG_PAIRS = "movie_tag_pairs"
 
 
 def movie_tag_summary(store: TableStore, batch: DataFrame) -> dict:
-    """Append the batch's new distinct (mid, tag) pairs and recompute the summary of the
-    movies that gained a tag; other movies' summaries are carried over unchanged."""
+    """Append the batch's new distinct (mid, tag) pairs and recompute the summaries of the
+    movies that gained a tag; other movies' summaries are carried over unchanged.
+
+    Stored pairs are first narrowed to the movies named in the batch (a semi join whose
+    small side adaptive execution broadcasts), so the batch never shuffles the whole pair
+    table.
+    """
     pairs = bind(batch, TAGS).filter(F.col("tag").isNotNull()).select("mid", "tag").distinct()
     stored_pairs = _read_or_empty(store, TAG_PAIRS, pairs)
-    new_pairs = pairs.join(stored_pairs, ["mid", "tag"], "left_anti")
+    relevant = stored_pairs.join(pairs.select("mid").distinct(), "mid", "left_semi")
+    new_pairs = pairs.join(relevant, ["mid", "tag"], "left_anti")
     pairs_rel, new_read = _stage(store, TAG_PAIRS, new_pairs)
     touched = new_read.select("mid").distinct()
-    all_pairs = stored_pairs.unionByName(new_read)
-    fresh = tags.movie_tag_summary(all_pairs.join(touched, "mid", "left_semi"))
+    fresh = tags.movie_tag_summary(relevant.join(touched, "mid", "left_semi").unionByName(new_read))
     name = "movie_tag_summary"
     stored_summary = _read_or_empty(store, name, fresh)
     summary = stored_summary.join(touched, "mid", "left_anti").unionByName(fresh)
@@ -185,7 +198,11 @@ def movie_document_upsert(store: TableStore, batch: DataFrame) -> dict:
     valid, rejected = upsert.split_null_keys(batch, "mid")
     winners = upsert.latest_per_key(valid, "mid", "seq", list(MOVIE_COLUMNS))
     current = store.read(DOCUMENTS)
-    current_seq = current.groupBy("mid").agg(F.max("seq").alias("current_seq"))
+    current_seq = (
+        current.join(winners.select("mid"), "mid", "left_semi")
+        .groupBy("mid")
+        .agg(F.max("seq").alias("current_seq"))
+    )
     applied = (
         winners.join(current_seq, "mid", "left")
         .filter(F.col("current_seq").isNull() | (F.col("seq") > F.col("current_seq")))
