@@ -9,7 +9,8 @@ from the stored tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,18 @@ class Staged:
         return store.commit(replace=self.replace, append=self.append, batches=batches, meta=self.meta)
 
 
+def concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions (such as writes of different tables) as concurrent
+    jobs from driver threads, so small jobs share the cluster instead of queueing. The
+    first failure is raised after all have finished."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        wait(list(futures.values()))
+    return {name: f.result() for name, f in futures.items()}
+
+
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for df in frames[1:]:
@@ -103,6 +116,7 @@ def stage_load(
     rating_lines: DataFrame,
     tag_lines: DataFrame,
     strict: bool = False,
+    with_copies: bool = True,
 ) -> Staged:
     """Parse and write the three raw inputs, their quarantine and their lookup copies.
 
@@ -115,16 +129,33 @@ def stage_load(
     }
     staged = Staged()
     rejects = []
-    for table, (p, schema) in parsed.items():
-        rel, counts = _stage_parsed(store, table, p)
+    written = concurrently(
+        {table: (lambda t=table, p=p: _stage_parsed(store, t, p)) for table, (p, _) in parsed.items()}
+    )
+    for table, (_, schema) in parsed.items():
+        rel, counts = written[table]
         staged.replace[table] = ([f"{rel}/status={LOADED}"], schema)
         rejects.append(f"{rel}/status=rejected")
         staged.counts.append(counts)
     staged.replace[REJECTED_LINES] = (rejects, REJECTS_SCHEMA)
-    for table, key, split_by in LOOKUP_COPIES:
-        rels, schema = staged.replace[table]
+    if with_copies:
+        staged = staged.merge(stage_lookup_copies(store, staged))
+    return staged
+
+
+def stage_lookup_copies(store: TableStore, loaded: Staged) -> Staged:
+    """Write the key-clustered lookup copies of staged movies, ratings and tags."""
+    staged = Staged()
+
+    def copy(table: str, key: str, split_by: str):
+        rels, schema = loaded.replace[table]
         rows = store.spark.read.schema(schema).parquet(*[store.absolute(r) for r in rels])
-        name, (rels, copy_schema, facts) = stage_clustered_copy(store, table, rows, key, split_by)
+        return stage_clustered_copy(store, table, rows, key, split_by)
+
+    copies = concurrently(
+        {f"{t}/{k}": (lambda t=t, k=k, b=b: copy(t, k, b)) for t, k, b in LOOKUP_COPIES}
+    )
+    for name, (rels, copy_schema, facts) in copies.values():
         staged.replace[name] = (rels, copy_schema)
         staged.meta[name] = facts
     return staged
@@ -213,8 +244,9 @@ def stage_statistics(
         "average_movies": averages,
         "genres_top_movies": top,
     }
+    written = concurrently({name: (lambda n=name, df=df: store.stage(n, df)) for name, df in results.items()})
     for name, df in results.items():
-        staged.replace[name] = ([store.stage(name, df)], df.schema)
+        staged.replace[name] = ([written[name]], df.schema)
     return staged
 
 
@@ -245,15 +277,21 @@ def full_refresh(
 ) -> DataFrame:
     """Load the raw files, then recompute the statistics from the loaded rows; the seven
     tables are published in one commit. Returns ``(table, rows)``."""
-    loaded = stage_load(store, movie_lines, rating_lines, tag_lines, strict)
+    loaded = stage_load(store, movie_lines, rating_lines, tag_lines, strict, with_copies=False)
     spark = store.spark
 
     def staged_table(name: str) -> DataFrame:
         rels, schema = loaded.replace[name]
         return spark.read.schema(schema).parquet(*[store.absolute(r) for r in rels])
 
-    results = stage_statistics(store, staged_table("movies"), staged_table("ratings"))
-    loaded.merge(results).commit(store)
+    # lookup copies and statistics both read only the staged tables: run them together
+    parts = concurrently(
+        {
+            "copies": lambda: stage_lookup_copies(store, loaded),
+            "statistics": lambda: stage_statistics(store, staged_table("movies"), staged_table("ratings")),
+        }
+    )
+    loaded.merge(parts["copies"]).merge(parts["statistics"]).commit(store)
     return table_counts(store, ("movies", "ratings", "tags") + STATISTICS_TABLES, "table")
 
 
