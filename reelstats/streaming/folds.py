@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.time import year_month
 from reelstats.operators import genres, tags, upsert
 from reelstats.operators.merge import merge_by_key
-from reelstats.plans.jobs import REJECTS_SCHEMA
+from reelstats.plans.jobs import REJECTS_SCHEMA, concurrently
 from reelstats.schemas import GENRE_LABELS, MOVIE_COLUMNS, RATINGS, TAGS, bind
 from reelstats.sources.lines import LOADED, parse_rating_lines, parse_tag_lines
 from reelstats.sources.store import TableStore
@@ -138,15 +138,22 @@ def statistics(store: TableStore, batch: DataFrame, movies: DataFrame, zone: str
     """All four statistics tables, published together after each micro-batch."""
     batch = batch.persist()
     try:
-        replace, totals = fold_movie_totals(store, batch)
-        replace.update(fold_monthly_counts(store, batch, zone))
+        first = concurrently(
+            {
+                "totals": lambda: fold_movie_totals(store, batch),
+                "monthly": lambda: fold_monthly_counts(store, batch, zone),
+            }
+        )
+        replace, totals = first["totals"]
+        replace.update(first["monthly"])
         outputs = {
             "rate_more_movies": totals.select("mid", "cnt"),
             "average_movies": averages_of(totals),
             "genres_top_movies": genres.nest_leaderboard(leaderboard_from_totals(movies, totals)),
         }
+        written = concurrently({n: (lambda n=n, df=df: store.stage(n, df)) for n, df in outputs.items()})
         for name, df in outputs.items():
-            replace[name] = ([store.stage(name, df)], df.schema)
+            replace[name] = ([written[name]], df.schema)
     finally:
         batch.unpersist()
     return {"replace": replace}
