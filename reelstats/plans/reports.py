@@ -173,7 +173,8 @@ GENRE_LEADERBOARD_SQL = q.leaderboard_sql(GENRE_LABELS)
 
 
 def genre_leaderboard_reference_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The leaderboard over the original label list, misspelt crime label included."""
+    """The leaderboard over the label list that spells the crime label 'Ccrime' (which
+    therefore matches no crime film), for comparison with leaderboards built from it."""
     return genres.genre_leaderboard(
         _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "ratings"), REFERENCE_GENRE_LABELS
     )

@@ -68,8 +68,8 @@ GENRE_LABELS = (
     "Romance", "Science", "Tv", "Thriller", "War", "Western",
 )
 
-# The original twenty labels exactly as first published, misspelt "Ccrime" included;
-# kept so that results can be compared with the original leaderboard.
+# The same twenty labels with the crime label spelt "Ccrime", as some existing
+# leaderboards were built; it matches no crime film. Kept to reproduce those results.
 REFERENCE_GENRE_LABELS = (
     "Action", "Adventure", "Animation", "Comedy", "Ccrime", "Documentary", "Drama",
     "Family", "Fantasy", "Foreign", "History", "Horror", "Music", "Mystery",

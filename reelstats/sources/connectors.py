@@ -1,8 +1,8 @@
 """Reading and writing through any Spark data source by format name and options.
 
-The stored tables of the original application lived in a document database and a search
-index. Their public Spark connectors are used the same way as any other source: a format
-name plus options (for example a connection ``uri`` and ``collection``, or ``es.nodes``
+Stored tables may live in a document database or a search index as well as in files.
+Their public Spark connectors are used the same way as any other source: a format name
+plus options (for example a connection ``uri`` and ``collection``, or ``es.nodes``
 and ``es.mapping.id`` for keyed documents). These helpers keep the declared schemas and
 the keyed-document rule; the connectors themselves are not bundled.
 """

@@ -108,8 +108,8 @@ def test_leaderboard(movies, ratings):
     }
     top2 = genres.genre_leaderboard(movies, ratings, k=2).filter(F.col("genres") == "Drama")
     assert [r.rid for r in top2.orderBy("rank").collect()] == [5, 2]
-    original = genres.genre_leaderboard(movies, ratings, REFERENCE_GENRE_LABELS)
-    assert original.filter(F.col("genres").isin("Crime", "Ccrime")).count() == 0
+    misspelt = genres.genre_leaderboard(movies, ratings, REFERENCE_GENRE_LABELS)
+    assert misspelt.filter(F.col("genres").isin("Crime", "Ccrime")).count() == 0
 
 
 def test_nested_leaderboard_schema(movies, ratings):
