@@ -421,7 +421,8 @@ SELECT uid, mid, tag, "timestamp" FROM ({q.parsed_tag_lines()}) WHERE ok
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every malformed line of the three raw inputs with its input name."""
+    """Every malformed line of the three raw inputs with its input name (the quarantine a
+    load would write), for review before a strict load."""
     return (
         parse_movie_lines(_t(spark, tables_dir, "movie_lines")).rejects
         .unionByName(parse_rating_lines(_t(spark, tables_dir, "rating_lines")).rejects)
@@ -429,3 +430,12 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+REJECTED_LINES_SQL = f"""
+SELECT 'movies' AS input, value AS line FROM ({q.parsed_movie_lines()}) WHERE NOT ok
+UNION ALL
+SELECT 'ratings', value FROM ({q.parsed_rating_lines()}) WHERE NOT ok
+UNION ALL
+SELECT 'tags', value FROM ({q.parsed_tag_lines()}) WHERE NOT ok
+"""
+
+

@@ -37,6 +37,7 @@ PAIRS = [
     ("ingest_movies", "INGEST_MOVIES_SQL"),
     ("ingest_ratings", "INGEST_RATINGS_SQL"),
     ("ingest_tags", "INGEST_TAGS_SQL"),
+    ("rejected_lines", "REJECTED_LINES_SQL"),
 ]
 
 
