@@ -9,7 +9,6 @@ tables; the test suite compares each query with its statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstats.functions.time import register_month_function
 from reelstats.operators import approx, genres, stats, tags, validation

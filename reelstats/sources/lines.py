@@ -34,10 +34,6 @@ class Parsed:
     def rows(self) -> DataFrame:
         return self.both.filter(F.col("status") == LOADED).select(*self.columns)
 
-    @property
-    def schema(self):
-        return self.both.select(*self.columns).schema
-
     @property
     def rejects(self) -> DataFrame:
         return self.both.filter(F.col("status") == REJECTED).select("input", "line")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from reelstats.functions.time import year_month
 from reelstats.plans import jobs as batch_jobs
 from reelstats.plans import reports, runs
-from reelstats.schemas import MOVIE_UPDATES, RATINGS, SCHEMAS, TAGS
+from reelstats.schemas import RATINGS, SCHEMAS, TAGS
 from reelstats.sources.read import read_table, table_path
 from reelstats.sources.store import TableStore
 from reelstats.streaming import core, folds
