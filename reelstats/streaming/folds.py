@@ -18,10 +18,8 @@ from reelstats.operators import genres, tags, upsert
 from reelstats.operators.merge import merge_by_key
 from reelstats.plans.jobs import REJECTS_SCHEMA, concurrently
 from reelstats.schemas import GENRE_LABELS, MOVIE_COLUMNS, RATINGS, TAGS, bind
-from reelstats.sources.lines import LOADED, parse_rating_lines, parse_tag_lines
 from reelstats.sources.store import TableStore
 
-REJECTS = "rejected_lines"
 TOTALS = "movie_rating_totals"
 
 
@@ -37,21 +35,6 @@ def _stage(store: TableStore, name: str, df: DataFrame) -> tuple[str, DataFrame]
     return rel, store.spark.read.schema(df.schema).parquet(store.absolute(rel))
 
 
-# -- ingestion ------------------------------------------------------------------------
-
-def ingest_lines(store: TableStore, batch: DataFrame, table: str) -> dict:
-    """Parse raw lines and append typed rows and quarantined lines, one pass per batch."""
-    parser, schema = {"ratings": (parse_rating_lines, RATINGS), "tags": (parse_tag_lines, TAGS)}[table]
-    parsed = parser(batch)
-    rel = store.stage(table, parsed.both, partition_by=["status"])
-    return {
-        "append": {
-            table: ([f"{rel}/status={LOADED}"], schema),
-            REJECTS: ([f"{rel}/status=rejected"], REJECTS_SCHEMA),
-        }
-    }
-
-
 # -- per-movie totals -----------------------------------------------------------------
 
 def score_totals(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from reelstats.functions.time import year_month
 from reelstats.plans import jobs as batch_jobs
 from reelstats.plans import reports, runs
 from reelstats.schemas import RATINGS, SCHEMAS, TAGS
+from reelstats.sources.lines import LOADED, REJECTED, parse_rating_lines, parse_tag_lines
 from reelstats.sources.read import read_table, table_path
 from reelstats.sources.store import TableStore
 from reelstats.streaming import core, folds
@@ -48,12 +49,44 @@ def stream_fold(
 
 # -- ingestion ------------------------------------------------------------------------
 
+def ingest_stream(lines: DataFrame, table: str, sink: str, checkpoint: str, available_now: bool = True):
+    """Parse a stream of raw lines into ``sink``, a Parquet folder partitioned by
+    ``status``: well-formed rows under ``status=loaded``, malformed lines with their input
+    name under ``status=rejected``.
+
+    Spark's file sink commits each micro-batch's files through its own log in the sink
+    folder, so after a stop and restart every line is stored exactly once; readers of the
+    folder see only committed files.
+    """
+    parser = {"ratings": parse_rating_lines, "tags": parse_tag_lines}[table]
+    query = (
+        parser(lines).both.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("status")
+        .option("checkpointLocation", checkpoint)
+    )
+    query = query.trigger(availableNow=True) if available_now else query
+    started = query.start(sink)
+    if available_now:
+        started.awaitTermination()
+    return started
+
+
+def ingested(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The well-formed rows stored by ``ingest_stream`` (read through the sink's log)."""
+    return spark.read.parquet(sink).filter(F.col("status") == LOADED).select(*schema.names)
+
+
+def ingest_rejects(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).filter(F.col("status") == REJECTED).select("input", "line")
+
+
 def stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse arriving rating lines into the stored ratings table."""
     store, checkpoint = _setup(spark, "ingest-ratings")
-    stream_fold(spark, _stream(spark, tables_dir, "rating_lines"), store, checkpoint, "ingest-ratings",
-                lambda batch, _: folds.ingest_lines(store, batch, "ratings"))
-    return store.read("ratings", RATINGS)
+    sink = f"{store.root}/ratings"
+    ingest_stream(_stream(spark, tables_dir, "rating_lines"), "ratings", sink, checkpoint)
+    return ingested(spark, sink, RATINGS)
 
 
 STREAM_INGEST_RATINGS_SQL = reports.INGEST_RATINGS_SQL
@@ -62,9 +95,9 @@ STREAM_INGEST_RATINGS_SQL = reports.INGEST_RATINGS_SQL
 def stream_ingest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse arriving tag lines into the stored tags table."""
     store, checkpoint = _setup(spark, "ingest-tags")
-    stream_fold(spark, _stream(spark, tables_dir, "tag_lines"), store, checkpoint, "ingest-tags",
-                lambda batch, _: folds.ingest_lines(store, batch, "tags"))
-    return store.read("tags", TAGS)
+    sink = f"{store.root}/tags"
+    ingest_stream(_stream(spark, tables_dir, "tag_lines"), "tags", sink, checkpoint)
+    return ingested(spark, sink, TAGS)
 
 
 STREAM_INGEST_TAGS_SQL = reports.INGEST_TAGS_SQL

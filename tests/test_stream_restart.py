@@ -110,3 +110,21 @@ def test_late_change_never_overwrites_a_newer_one(spark, scratch_dir, sf001):
 
     expected = upsert(movies, updates.filter("mid is not null"), "mid", "seq")
     assert rows_of(store.read("movie_documents").drop("seq")) == rows_of(expected)
+
+
+def test_ingest_stream_over_batches_and_restart(spark, scratch_dir, sf001):
+    from reelstats.plans import reports
+    from reelstats.schemas import LINES
+    from reelstats.streaming.jobs import ingest_rejects, ingest_stream, ingested
+
+    lines = read_table(spark, sf001, "rating_lines")
+    folder = os.path.join(scratch_dir, "incoming")
+    staged = split_into_files(lines, folder, 4)
+    sink = os.path.join(scratch_dir, "ratings")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    release(staged, folder, 2)
+    ingest_stream(core.table_stream(spark, folder, LINES, 1), "ratings", sink, checkpoint)
+    release(staged, folder, 4)
+    ingest_stream(core.table_stream(spark, folder, LINES, 1), "ratings", sink, checkpoint)
+    assert rows_of(ingested(spark, sink, RATINGS)) == rows_of(reports.ingest_ratings(spark, sf001))
+    assert ingest_rejects(spark, sink).count() == reports.rejected_lines(spark, sf001).filter("input = 'ratings'").count()
