@@ -52,26 +52,38 @@ def rate_more_recently_movies(ratings: DataFrame, zone: str = "UTC") -> DataFram
     )
 
 
-def movie_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per movie: rows, distinct raters and mean score.
+def _count_distinct_and_mean(ratings: DataFrame, key: str, other: str, distinct_name: str) -> DataFrame:
+    """Per ``key``: rows, distinct ``other`` values and mean score, in two aggregation levels.
 
-    The distinct count is planned as a two-level aggregation keyed first by (mid, uid), so
-    the raters of a popular movie are spread across tasks before they are counted.
+    Rows are first reduced to one row per (key, other) pair with partial sums, then summed
+    per key, where the number of pairs is the distinct count. Unlike a ``count_distinct``
+    next to other aggregates, nothing duplicates the input rows, and a very frequent key is
+    spread over many tasks by its pairs before the small second shuffle.
     """
-    return ratings.groupBy("mid").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.count_distinct("uid").alias("raters"),
-        F.avg("score").alias("avg"),
+    pairs = ratings.groupBy(key, other).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("score").alias("total"),
+        F.count("score").alias("scored"),
+    )
+    per_key = pairs.groupBy(key).agg(
+        F.sum("rows").cast("bigint").alias("cnt"),
+        F.count(other).alias(distinct_name),
+        F.sum("total").alias("total"),
+        F.sum("scored").alias("scored"),
+    )
+    return per_key.select(
+        key, "cnt", distinct_name, F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg")
     )
 
 
+def movie_rating_stats(ratings: DataFrame) -> DataFrame:
+    """Per movie: rows, distinct raters and mean score."""
+    return _count_distinct_and_mean(ratings, "mid", "uid", "raters")
+
+
 def ratings_per_user(ratings: DataFrame) -> DataFrame:
     """Per user: rows, distinct movies and mean score given."""
-    return ratings.groupBy("uid").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.count_distinct("mid").alias("movies"),
-        F.avg("score").alias("avg"),
-    )
+    return _count_distinct_and_mean(ratings, "uid", "mid", "movies")
 
 
 def most_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
