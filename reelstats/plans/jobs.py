@@ -364,7 +364,8 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
     """
     if batch_id not in store.applied_batches(MOVIE_TOTALS):
         parsed = parse_rating_lines(rating_lines)
-        delta = rating_totals(parsed.rows)
+        delta_rel = store.stage(f"{MOVIE_TOTALS}_batch", rating_totals(parsed.rows))
+        delta = store.spark.read.parquet(store.absolute(delta_rel))
         merged = merge_by_key(
             store.read(MOVIE_TOTALS),
             delta,

@@ -68,23 +68,34 @@ def averages_of(totals: DataFrame) -> DataFrame:
 
 
 def fold_movie_totals(store: TableStore, batch: DataFrame) -> tuple[dict, DataFrame]:
-    """New per-movie totals after ``batch``; returns (commit entries, staged totals)."""
-    delta = score_totals(bind(batch, RATINGS), ["mid"])
-    merged = merge_totals(_read_or_empty(store, TOTALS, delta), delta, ["mid"])
+    """New per-movie totals after ``batch``; returns (commit entries, staged totals).
+
+    The batch's own totals are written once and read back, so the merge reads them
+    instead of aggregating the batch again for each of its inputs.
+    """
+    delta_rel, delta = _stage(store, f"{TOTALS}_batch", score_totals(bind(batch, RATINGS), ["mid"]))
+    if not store.exists(TOTALS):
+        # first micro-batch: its totals are the table
+        return {TOTALS: ([delta_rel], delta.schema)}, delta
+    merged = merge_totals(store.read(TOTALS), delta, ["mid"])
     rel, totals = _stage(store, TOTALS, merged)
     return {TOTALS: ([rel], merged.schema)}, totals
 
 
 def fold_monthly_counts(store: TableStore, batch: DataFrame, zone: str = "UTC") -> dict:
     name = "rate_more_recently_movies"
-    delta = (
+    delta_rel, delta = _stage(
+        store,
+        f"{name}_batch",
         bind(batch, RATINGS)
         .select("mid", year_month(F.col("timestamp"), zone).alias("yearmonth"))
         .groupBy("mid", "yearmonth")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count(F.lit(1)).alias("count")),
     )
-    stored = _read_or_empty(store, name, delta.select("mid", "count", "yearmonth"))
-    merged = merge_by_key(stored, delta, ["mid", "yearmonth"], [F.sum("count").cast("bigint").alias("count")])
+    if not store.exists(name):
+        first = delta.select("mid", "count", "yearmonth")
+        return {name: ([delta_rel], first.schema)}
+    merged = merge_by_key(store.read(name), delta, ["mid", "yearmonth"], [F.sum("count").cast("bigint").alias("count")])
     rel, _ = _stage(store, name, merged)
     return {name: ([rel], merged.schema)}
 
