@@ -102,10 +102,11 @@ def _stage_parsed(store: TableStore, table: str, parsed: Parsed) -> tuple[str, D
     Returns the staged directory and a lazy ``(table, loaded, rejected)`` count row.
     """
     rel = store.stage(table, parsed.both, partition_by=["status"])
-    statuses = store.spark.read.parquet(store.absolute(rel)).select("status")
+    # status is a folder name; a declared schema also covers an input without any line
+    statuses = store.spark.read.schema("status string").parquet(store.absolute(rel))
     counts = statuses.agg(
-        F.sum(F.when(F.col("status") == LOADED, 1).otherwise(0)).cast("bigint").alias("loaded"),
-        F.sum(F.when(F.col("status") != LOADED, 1).otherwise(0)).cast("bigint").alias("rejected"),
+        F.count(F.when(F.col("status") == LOADED, 1)).alias("loaded"),
+        F.count(F.when(F.col("status") != LOADED, 1)).alias("rejected"),
     ).select(F.lit(table).alias("table"), "loaded", "rejected")
     return rel, counts
 
@@ -149,8 +150,7 @@ def stage_lookup_copies(store: TableStore, loaded: Staged) -> Staged:
 
     def copy(table: str, key: str, split_by: str):
         rels, schema = loaded.replace[table]
-        rows = store.spark.read.schema(schema).parquet(*[store.absolute(r) for r in rels])
-        return stage_clustered_copy(store, table, rows, key, split_by)
+        return stage_clustered_copy(store, table, store.read_staged(rels, schema), key, split_by)
 
     copies = concurrently(
         {f"{t}/{k}": (lambda t=t, k=k, b=b: copy(t, k, b)) for t, k, b in LOOKUP_COPIES}
@@ -278,11 +278,9 @@ def full_refresh(
     """Load the raw files, then recompute the statistics from the loaded rows; the seven
     tables are published in one commit. Returns ``(table, rows)``."""
     loaded = stage_load(store, movie_lines, rating_lines, tag_lines, strict, with_copies=False)
-    spark = store.spark
 
     def staged_table(name: str) -> DataFrame:
-        rels, schema = loaded.replace[name]
-        return spark.read.schema(schema).parquet(*[store.absolute(r) for r in rels])
+        return store.read_staged(*loaded.replace[name])
 
     # lookup copies and statistics both read only the staged tables: run them together
     parts = concurrently(

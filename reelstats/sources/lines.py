@@ -1,9 +1,10 @@
 """Parsing raw delimited lines into typed rows, with malformed lines set aside.
 
-Each parser is a single projection over the line relation (split, trim, strict number
-checks), so it runs inside whole-stage code generation with no Python worker. The result
-carries the typed columns, the original line for malformed rows, and a ``status`` column,
-so that one scan of the raw text can feed both the typed table and the quarantine.
+Each parser is a short chain of projections over the line relation (split, trim, strict
+number checks) built from Spark expressions, so it runs inside whole-stage code generation
+with no Python worker. The result carries the typed columns, the original line for
+malformed rows, and a ``status`` column, so that one scan of the raw text can feed both
+the typed table and the quarantine.
 """
 
 from __future__ import annotations
