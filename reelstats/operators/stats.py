@@ -139,3 +139,33 @@ def recent_most_rated_movies(
     counts = window.groupBy("mid").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = top_k(counts, [], [F.col("cnt").desc(), F.col("mid").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "mid", "cnt")
+
+
+def monthly_active_users(ratings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Exact distinct users rating in each calendar month; rows without a time are left out.
+
+    Users are reduced to distinct (month, user) pairs before they are counted per month.
+    """
+    pairs = (
+        ratings.filter(F.col("timestamp").isNotNull())
+        .select(year_month(F.col("timestamp"), zone).alias("yearmonth"), "uid")
+        .distinct()
+    )
+    return pairs.groupBy("yearmonth").agg(F.count(F.lit(1)).alias("users"))
+
+
+def score_distribution(ratings: DataFrame) -> DataFrame:
+    """Per movie and score value: how many ratings gave it (null and NaN scores are values
+    of their own)."""
+    return ratings.groupBy("mid", "score").agg(F.count(F.lit(1)).alias("ratings"))
+
+
+def movie_rating_span(ratings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per movie: first and last rating time and the number of calendar months with a
+    rating (rows without a time are left out)."""
+    timed = ratings.filter(F.col("timestamp").isNotNull())
+    return timed.groupBy("mid").agg(
+        F.min("timestamp").alias("first_rated"),
+        F.max("timestamp").alias("last_rated"),
+        F.count_distinct(year_month(F.col("timestamp"), zone)).alias("months"),
+    )

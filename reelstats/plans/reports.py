@@ -161,6 +161,37 @@ QUALIFY rank <= 10
 """
 
 
+def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users rating in each UTC month."""
+    return stats.monthly_active_users(_t(spark, tables_dir, "ratings"))
+
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+SELECT {q.year_month_utc()} AS yearmonth, count(DISTINCT uid) AS users
+FROM ratings WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+
+def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per movie and score value."""
+    return stats.score_distribution(_t(spark, tables_dir, "ratings"))
+
+
+SCORE_DISTRIBUTION_SQL = "SELECT mid, score, count(*) AS ratings FROM ratings GROUP BY mid, score"
+
+
+def movie_rating_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last rating time and active UTC months per movie."""
+    return stats.movie_rating_span(_t(spark, tables_dir, "ratings"))
+
+
+MOVIE_RATING_SPAN_SQL = f"""
+SELECT mid, min("timestamp") AS first_rated, max("timestamp") AS last_rated,
+       count(DISTINCT {q.year_month_utc()}) AS months
+FROM ratings WHERE "timestamp" IS NOT NULL GROUP BY mid
+"""
+
+
 # -- genre leaderboard ----------------------------------------------------------------
 
 def genre_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

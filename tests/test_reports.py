@@ -38,6 +38,9 @@ PAIRS = [
     ("ingest_ratings", "INGEST_RATINGS_SQL"),
     ("ingest_tags", "INGEST_TAGS_SQL"),
     ("rejected_lines", "REJECTED_LINES_SQL"),
+    ("monthly_active_users", "MONTHLY_ACTIVE_USERS_SQL"),
+    ("score_distribution", "SCORE_DISTRIBUTION_SQL"),
+    ("movie_rating_span", "MOVIE_RATING_SPAN_SQL"),
 ]
 
 
