@@ -6,9 +6,10 @@ its ids, so Spark reads only those folders (partition pruning), and the key filt
 into the Parquet scan skips row groups inside them. Large id sets are applied as a semi
 join on (bucket, key), where dynamic partition pruning limits the folders read.
 
-Writing needs no sampling pass over the data. The shuffle is keyed by bucket and by a
-hash of a second column, so the rows of one very frequent key are written by several
-tasks, each to its own file in the key's bucket folder.
+Writing needs no sampling pass over the data. The shuffle is a rebalance on the bucket
+column: adaptive execution sizes the write tasks from the measured shuffle, merging small
+buckets into one task and splitting a bucket that holds a very frequent key over several
+tasks, each writing its own file in the key's bucket folder.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from reelstats.sources.store import TableStore
 BUCKET = "_bucket"
 # Above this many ids a lookup joins with the id relation instead of a literal IN list.
 INLINE_IDS = 1000
-# Writers per bucket folder: how many tasks share one bucket (and so one hot key).
-SPLITS = 4
 
 
 def clustered_copy_name(table: str, key: str) -> str:
@@ -37,16 +36,18 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """One bucket per shuffle partition of the session, so bucket folders follow the size
-    the cluster is tuned for."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """``spark.reelstats.lookup.buckets`` if set, else one bucket per shuffle partition of
+    the session, so bucket folders follow the size the cluster is tuned for."""
+    configured = spark.conf.get("spark.reelstats.lookup.buckets", None)
+    return max(1, int(configured or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def clustered(df: DataFrame, key: str, split_by: str | None, buckets: int) -> DataFrame:
-    """``df`` with a bucket column, shuffled by (bucket, split) and sorted by key."""
-    split = F.pmod(F.xxhash64(F.col(split_by)), F.lit(SPLITS)) if split_by else F.lit(0)
+    """``df`` with a bucket column, rebalanced on it and sorted by key (then ``split_by``)
+    within each write task."""
     with_bucket = df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    return with_bucket.repartition(F.col(BUCKET), split).sortWithinPartitions(BUCKET, key)
+    order = [BUCKET, key] + ([split_by] if split_by else [])
+    return with_bucket.hint("rebalance", BUCKET).sortWithinPartitions(*order)
 
 
 def stage_clustered_copy(
