@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.genres import matching_labels
 from reelstats.functions.order import score_desc_nan_null_last
 from reelstats.functions.time import year_month
-from reelstats.operators.stats import average_movies
+from reelstats.operators.stats import average_movies, mean_of_sums, score_sums
 from reelstats.operators.topk import top_k
 from reelstats.schemas import GENRE_LABELS
 
@@ -90,26 +90,9 @@ def movie_label_sets(movies: DataFrame, labels: Sequence[str] = GENRE_LABELS) ->
     )
 
 
-def _score_parts(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partial sums per key: rows, sum of scores and count of non-null scores.
-
-    Sums of partial sums reproduce a mean over the underlying rows: a NaN propagates and a
-    group without non-null scores keeps a null sum.
-    """
-    return ratings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("score").alias("total"),
-        F.count("score").alias("scored"),
-    )
-
-
-def _mean(total: str = "total", scored: str = "scored"):
-    return F.when(F.col(scored) > 0, F.col(total) / F.col(scored))
-
-
 def genre_stats(movies: DataFrame, ratings: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> DataFrame:
     """Per label: matching movies, rated ones, rating rows and mean score."""
-    per_movie = _score_parts(ratings, ["mid"])
+    per_movie = score_sums(ratings, ["mid"], rows="rows")
     joined = movie_labels(movies, labels).join(per_movie, "mid", "left")
     agg = joined.groupBy("label").agg(
         F.count(F.lit(1)).alias("movies"),
@@ -118,7 +101,7 @@ def genre_stats(movies: DataFrame, ratings: DataFrame, labels: Sequence[str] = G
         F.sum("total").alias("total"),
         F.coalesce(F.sum("scored"), F.lit(0)).alias("scored"),
     )
-    return agg.select("label", "movies", "rated", "ratings", _mean().alias("avg"))
+    return agg.select("label", "movies", "rated", "ratings", mean_of_sums().alias("avg"))
 
 
 def genre_monthly_counts(

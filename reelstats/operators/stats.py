@@ -9,9 +9,10 @@ whose scores are all null gets null.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.order import score_desc_nan_null_last
@@ -19,6 +20,24 @@ from reelstats.functions.time import year_month
 from reelstats.operators.topk import top_k
 
 
+def score_sums(ratings: DataFrame, keys: Sequence[str], rows: str = "cnt") -> DataFrame:
+    """Per key: rows, sum of non-null scores (null when there are none) and their number.
+
+    These sums combine by addition, so totals of any split of the rows add up to the totals
+    of the whole, and ``mean_of_sums`` of them is the plain mean of the scores: a NaN
+    propagates through the sum, and a group without a non-null score has no mean.
+    """
+    return ratings.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(rows),
+        F.sum("score").alias("total"),
+        F.count("score").alias("scored"),
+    )
+
+
+def mean_of_sums(total: str = "total", scored: str = "scored") -> Column:
+    return F.when(F.col(scored) > 0, F.col(total) / F.col(scored))
+
+
 def rate_more_movies(ratings: DataFrame) -> DataFrame:
     """Ratings per movie: every row counts, repeats and null scores included."""
     return ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("cnt"))
@@ -60,20 +79,14 @@ def _count_distinct_and_mean(ratings: DataFrame, key: str, other: str, distinct_
     next to other aggregates, nothing duplicates the input rows, and a very frequent key is
     spread over many tasks by its pairs before the small second shuffle.
     """
-    pairs = ratings.groupBy(key, other).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("score").alias("total"),
-        F.count("score").alias("scored"),
-    )
+    pairs = score_sums(ratings, [key, other])
     per_key = pairs.groupBy(key).agg(
-        F.sum("rows").cast("bigint").alias("cnt"),
+        F.sum("cnt").cast("bigint").alias("cnt"),
         F.count(other).alias(distinct_name),
         F.sum("total").alias("total"),
         F.sum("scored").alias("scored"),
     )
-    return per_key.select(
-        key, "cnt", distinct_name, F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg")
-    )
+    return per_key.select(key, "cnt", distinct_name, mean_of_sums().alias("avg"))
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from reelstats.functions.time import year_month
 from reelstats.operators import genres, tags, upsert
 from reelstats.operators.merge import merge_by_key
+from reelstats.operators.stats import mean_of_sums, score_sums
 from reelstats.schemas import GENRE_LABELS, MOVIES, RATINGS, TAGS, bind
 from reelstats.sources.lines import (
     LOADED,
@@ -227,7 +228,7 @@ def stage_statistics(
         F.sum("count").cast("bigint").alias("cnt"),
         F.sum("total").alias("total"),
         F.sum("scored").cast("bigint").alias("scored"),
-    ).select("mid", "cnt", F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg"))
+    ).select("mid", "cnt", mean_of_sums().alias("avg"))
     totals_rel = store.stage("movie_count_and_average", per_movie)
     totals = spark.read.parquet(store.absolute(totals_rel))
     averages = totals.select("mid", "avg")
@@ -341,17 +342,8 @@ def append_tag_lines(store: TableStore, tag_lines: DataFrame, strict: bool = Fal
 MOVIE_TOTALS = "movie_totals"
 
 
-def rating_totals(ratings: DataFrame) -> DataFrame:
-    """Per movie: rows, sum of non-null scores (null when none) and their number."""
-    return ratings.groupBy("mid").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum("score").alias("total"),
-        F.count("score").cast("bigint").alias("scored"),
-    )
-
-
 def build_movie_totals(store: TableStore, ratings: DataFrame) -> DataFrame:
-    return store.replace(MOVIE_TOTALS, rating_totals(bind(ratings, RATINGS)))
+    return store.replace(MOVIE_TOTALS, score_sums(bind(ratings, RATINGS), ["mid"]))
 
 
 def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str) -> DataFrame:
@@ -362,7 +354,7 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
     """
     if batch_id not in store.applied_batches(MOVIE_TOTALS):
         parsed = parse_rating_lines(rating_lines)
-        delta_rel = store.stage(f"{MOVIE_TOTALS}_batch", rating_totals(parsed.rows))
+        delta_rel = store.stage(f"{MOVIE_TOTALS}_batch", score_sums(parsed.rows, ["mid"]))
         delta = store.spark.read.parquet(store.absolute(delta_rel))
         merged = merge_by_key(
             store.read(MOVIE_TOTALS),
@@ -386,9 +378,7 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
 
 def movie_totals_view(store: TableStore) -> DataFrame:
     totals = store.read(MOVIE_TOTALS)
-    return totals.select(
-        "mid", "cnt", F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg")
-    )
+    return totals.select("mid", "cnt", mean_of_sums().alias("avg"))
 
 
 def new_store(spark: SparkSession, name: str) -> TableStore:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.time import year_month
 from reelstats.operators import genres, tags, upsert
 from reelstats.operators.merge import merge_by_key
+from reelstats.operators.stats import mean_of_sums, score_sums
 from reelstats.plans.jobs import REJECTS_SCHEMA, concurrently
 from reelstats.schemas import GENRE_LABELS, MOVIE_COLUMNS, RATINGS, TAGS, bind
 from reelstats.sources.store import TableStore
@@ -37,14 +38,6 @@ def _stage(store: TableStore, name: str, df: DataFrame) -> tuple[str, DataFrame]
 
 # -- per-movie totals -----------------------------------------------------------------
 
-def score_totals(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return ratings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum("score").alias("total"),
-        F.count("score").alias("scored"),
-    )
-
-
 def merge_totals(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``delta`` totals to ``stored`` totals per key.
 
@@ -64,7 +57,7 @@ def merge_totals(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> Da
 
 
 def averages_of(totals: DataFrame) -> DataFrame:
-    return totals.select("mid", F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg"))
+    return totals.select("mid", mean_of_sums().alias("avg"))
 
 
 def fold_movie_totals(store: TableStore, batch: DataFrame) -> tuple[dict, DataFrame]:
@@ -73,7 +66,7 @@ def fold_movie_totals(store: TableStore, batch: DataFrame) -> tuple[dict, DataFr
     The batch's own totals are written once and read back, so the merge reads them
     instead of aggregating the batch again for each of its inputs.
     """
-    delta_rel, delta = _stage(store, f"{TOTALS}_batch", score_totals(bind(batch, RATINGS), ["mid"]))
+    delta_rel, delta = _stage(store, f"{TOTALS}_batch", score_sums(bind(batch, RATINGS), ["mid"]))
     if not store.exists(TOTALS):
         # first micro-batch: its totals are the table
         return {TOTALS: ([delta_rel], delta.schema)}, delta
