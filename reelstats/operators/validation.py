@@ -26,8 +26,14 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
     """Mids stored in two or more rows, with row and distinct-version counts (all ten
-    columns compared, nulls equal)."""
-    versions = movies.groupBy(*MOVIE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    columns compared, nulls equal).
+
+    Rows are hash-partitioned by mid once; both aggregation levels then run inside those
+    partitions (a catalogue holds at most a few rows per mid, so no partition is hot).
+    """
+    versions = (
+        movies.repartition("mid").groupBy(*MOVIE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    )
     per_mid = versions.groupBy("mid").agg(
         F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
@@ -36,8 +42,17 @@ def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
 
 def repeated_ratings(ratings: DataFrame) -> DataFrame:
     """(uid, mid) pairs rated two or more times, with the number of distinct
-    (score, timestamp) versions (nulls equal, NaN equal to NaN)."""
-    versions = ratings.groupBy("uid", "mid", "score", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    (score, timestamp) versions (nulls equal, NaN equal to NaN).
+
+    Rows are hash-partitioned by (uid, mid) once and both aggregation levels run inside
+    those partitions: one shuffle of ratings instead of two. A user rates a movie only a
+    few times, so no partition is hot.
+    """
+    versions = (
+        ratings.repartition("uid", "mid")
+        .groupBy("uid", "mid", "score", "timestamp")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     per_pair = versions.groupBy("uid", "mid").agg(
         F.sum("copies").cast("bigint").alias("ratings"), F.count(F.lit(1)).alias("versions")
     )
