@@ -198,19 +198,24 @@ STREAM_MOVIE_DOCUMENT_UPSERT_SQL = runs.MOVIE_DOCUMENT_UPSERT_SQL
 
 # -- watermarked monthly counts ---------------------------------------------------------
 
-def watermarked_daily_counts(ratings: DataFrame, lateness: str = "7 days") -> DataFrame:
+def watermarked_daily_counts(
+    ratings: DataFrame, lateness: str = "7 days", future_slack_seconds: int = 86400
+) -> DataFrame:
     """Streaming counts per movie and UTC day, closed once the event-time watermark
-    (latest rating time minus ``lateness``) passes the day's end.
+    (latest rating time seen minus ``lateness``) passes the day's end.
 
     Ratings that arrive for an already closed day are dropped by Spark's state handling
     (Spark filters late rows with the watermark of the previous micro-batch, so a day can
     receive a second, small closed count from rows that were one batch late; monthly sums
     add both). Days are aligned to UTC midnight, so every day lies in exactly one calendar
-    month. Rows without a time cannot be placed and are left out.
+    month. Rows without a time cannot be placed and are left out, and so are rows stamped
+    later than the processing time plus ``future_slack_seconds``: one such time would move
+    the watermark past every real rating and close all days at once.
     """
-    timed = ratings.filter(F.col("timestamp").isNotNull()).withColumn(
-        "event_time", F.timestamp_seconds(F.col("timestamp"))
-    )
+    now = F.unix_seconds(F.current_timestamp())
+    timed = ratings.filter(
+        F.col("timestamp").isNotNull() & (F.col("timestamp") <= now + F.lit(future_slack_seconds))
+    ).withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
     return (
         timed.withWatermark("event_time", lateness)
         .groupBy("mid", F.window("event_time", "1 day").alias("day"))

@@ -3,10 +3,12 @@
 The watermark after each micro-batch is the latest rating time seen minus the allowed
 lateness. Spark drops a rating as late when its day ended at or before the watermark of
 the micro-batch before the current one (late-event filtering lags eviction by one batch);
-a day that ended at or before the final watermark is reported.
+a day that ended at or before the final watermark is reported. Ratings stamped in the
+future are left out before the watermark sees them.
 """
 
 import os
+import time
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -21,6 +23,8 @@ DAY = 86400
 
 
 def model(batches, lateness_seconds):
+    now = int(time.time())
+    batches = [[(m, t) for m, t in rows if t is None or t <= now + DAY] for rows in batches]
     watermark = None
     previous = None
     kept = defaultdict(int)
@@ -46,6 +50,7 @@ def model(batches, lateness_seconds):
 
 
 def test_watermarked_counts_follow_the_model(spark, sf001, scratch_dir):
+    # sf0.01 holds a few ratings stamped in 2038, which must not close every day
     ratings = read_table(spark, sf001, "ratings").withColumn("_pos", F.monotonically_increasing_id())
     rows = [(r.mid, r.timestamp, r._pos) for r in ratings.select("mid", "timestamp", "_pos").collect()]
     rows.sort(key=lambda r: r[2])
@@ -72,4 +77,5 @@ def test_watermarked_counts_follow_the_model(spark, sf001, scratch_dir):
     query.awaitTermination()
     got = {(r.mid, r.yearmonth): r["count"] for r in monthly_from_daily(spark.read.parquet(sink)).collect()}
     assert got == model(batches, 30 * DAY)
-    assert got
+    months = {ym for _, ym in got}
+    assert min(months) < 199801 and max(months) >= 201801
