@@ -354,8 +354,14 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
     """
     if batch_id not in store.applied_batches(MOVIE_TOTALS):
         parsed = parse_rating_lines(rating_lines)
-        delta_rel = store.stage(f"{MOVIE_TOTALS}_batch", score_sums(parsed.rows, ["mid"]))
-        delta = store.spark.read.parquet(store.absolute(delta_rel))
+        written = concurrently(
+            {
+                "delta": lambda: store.stage(f"{MOVIE_TOTALS}_batch", score_sums(parsed.rows, ["mid"])),
+                "rejects": lambda: store.stage(REJECTED_LINES, parsed.rejects),
+            }
+        )
+        delta = store.spark.read.parquet(store.absolute(written["delta"]))
+        rej_rel = written["rejects"]
         merged = merge_by_key(
             store.read(MOVIE_TOTALS),
             delta,
@@ -367,7 +373,6 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
             ],
         )
         rel = store.stage(MOVIE_TOTALS, merged)
-        rej_rel = store.stage(REJECTED_LINES, parsed.rejects)
         store.commit(
             replace={MOVIE_TOTALS: ([rel], merged.schema)},
             append={REJECTED_LINES: ([rej_rel], REJECTS_SCHEMA)},
