@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from reelstats.functions.time import year_month
 from reelstats.plans import jobs as batch_jobs
 from reelstats.plans import reports, runs
-from reelstats.schemas import RATINGS, SCHEMAS, TAGS
-from reelstats.sources.lines import LOADED, REJECTED, parse_rating_lines, parse_tag_lines
+from reelstats.schemas import MOVIES, RATINGS, SCHEMAS, TAGS
+from reelstats.sources.lines import LOADED, REJECTED, parse_movie_lines, parse_rating_lines, parse_tag_lines
 from reelstats.sources.read import read_table, table_path
 from reelstats.sources.store import TableStore
 from reelstats.streaming import core, folds
@@ -58,7 +58,7 @@ def ingest_stream(lines: DataFrame, table: str, sink: str, checkpoint: str, avai
     folder, so after a stop and restart every line is stored exactly once; readers of the
     folder see only committed files.
     """
-    parser = {"ratings": parse_rating_lines, "tags": parse_tag_lines}[table]
+    parser = {"movies": parse_movie_lines, "ratings": parse_rating_lines, "tags": parse_tag_lines}[table]
     query = (
         parser(lines).both.writeStream.format("parquet")
         .outputMode("append")
@@ -81,6 +81,17 @@ def ingest_rejects(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).filter(F.col("status") == REJECTED).select("input", "line")
 
 
+def stream_ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse arriving '^'-delimited movie lines into the stored movies table."""
+    store, checkpoint = _setup(spark, "ingest-movies")
+    sink = f"{store.root}/movies"
+    ingest_stream(_stream(spark, tables_dir, "movie_lines"), "movies", sink, checkpoint)
+    return ingested(spark, sink, MOVIES)
+
+
+STREAM_INGEST_MOVIES_SQL = reports.INGEST_MOVIES_SQL
+
+
 def stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse arriving rating lines into the stored ratings table."""
     store, checkpoint = _setup(spark, "ingest-ratings")

@@ -6,6 +6,7 @@ from reelstats.streaming import jobs as streams
 from tests.compare import assert_same
 
 PAIRS = [
+    ("stream_ingest_movies", "STREAM_INGEST_MOVIES_SQL"),
     ("stream_ingest_ratings", "STREAM_INGEST_RATINGS_SQL"),
     ("stream_ingest_tags", "STREAM_INGEST_TAGS_SQL"),
     ("stream_rate_more_movies", "STREAM_RATE_MORE_MOVIES_SQL"),
