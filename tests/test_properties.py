@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import genres, stats, tags, validation
 from reelstats.plans import reports
-from reelstats.sources.lines import parse_movie_lines, parse_rating_lines
+from reelstats.sources.lines import parse_movie_lines, parse_rating_lines, parse_tag_lines
 from reelstats.sources.read import read_table
 
 INT32 = st.integers(min_value=-(2**31), max_value=2**31 - 1)
@@ -89,3 +89,19 @@ def test_load_law(spark, sf001):
         assert sum(summary[table]) == read_table(spark, sf001, lines).count()
     ingested = reports.ingest_ratings(spark, sf001).count()
     assert summary["ratings"][0] == ingested
+
+
+TAG_TEXT = st.text(
+    alphabet=st.characters(blacklist_characters=",", blacklist_categories=("Cs",)), max_size=15
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(INT32, INT32, TAG_TEXT, INT32), min_size=1, max_size=30))
+def test_tag_lines_round_trip(spark, rows):
+    strip = "".join(chr(c) for c in range(0x21))
+    lines = [f"{uid},{mid},{tag},{ts}" for uid, mid, tag, ts in rows]
+    parsed = parse_tag_lines(spark.createDataFrame([(v,) for v in lines], "value string")).rows
+    got = sorted(tuple(r) for r in parsed.collect())
+    want = sorted((uid, mid, tag.strip(strip), ts) for uid, mid, tag, ts in rows)
+    assert got == want

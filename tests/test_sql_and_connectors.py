@@ -52,3 +52,10 @@ def test_keyed_documents(spark, odd, scratch_dir):
     path = os.path.join(scratch_dir, "docs")
     write_documents(movies, "mid", "parquet", path=path, mode="overwrite")
     assert rows_of(spark.read.parquet(path)) == rows_of(docs)
+
+
+def test_keyed_documents_by_change_order(spark, odd):
+    updates = read_table(spark, odd, "movie_updates")
+    docs = one_document_per_key(updates, "mid", order="seq")
+    latest = updates.filter("mid is not null").groupBy("mid").agg(F.max("seq").alias("seq"))
+    assert rows_of(docs.select("mid", "seq")) == rows_of(latest)
