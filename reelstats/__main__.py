@@ -58,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "statistics":
         result = jobs.refresh_statistics(store, store.read("movies"), store.read("ratings"), args.zone)
     else:
-        result = jobs.publish_movie_documents(store, store.read("movies"), store.read("tags")).groupBy().count()
+        docs = jobs.publish_movie_documents(store, store.read("movies"), store.read("tags"))
+        result = docs.groupBy().count()
     result.show(truncate=False)
 
 

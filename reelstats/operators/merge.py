@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
-def merge_by_key(stored: DataFrame, delta: DataFrame, keys: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+def merge_by_key(
+    stored: DataFrame, delta: DataFrame, keys: Sequence[str], sums: Sequence[Column]
+) -> DataFrame:
     """Re-aggregate the stored rows whose key occurs in ``delta`` together with ``delta``
     using ``sums``; keep every other stored row as it is. Keys compare null-safely.
 

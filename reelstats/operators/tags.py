@@ -22,7 +22,9 @@ def _distinct_tags(tags: DataFrame, key: str) -> DataFrame:
 def tag_summary(tags: DataFrame, key: str = "mid") -> DataFrame:
     """``(key, tags, n)``: the key's distinct tags sorted and joined with ``|`` (no escaping)."""
     grouped = _distinct_tags(tags, key).groupBy(key).agg(F.array_sort(F.collect_list("tag")).alias("all"))
-    return grouped.select(key, F.concat_ws(SEPARATOR, "all").alias("tags"), F.size("all").cast("bigint").alias("n"))
+    return grouped.select(
+        key, F.concat_ws(SEPARATOR, "all").alias("tags"), F.size("all").cast("bigint").alias("n")
+    )
 
 
 def movie_tag_summary(tags: DataFrame) -> DataFrame:

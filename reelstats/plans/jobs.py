@@ -251,7 +251,9 @@ def stage_statistics(
     return staged
 
 
-def table_counts(store: TableStore, names: Sequence[str], label: str = "result", count: str = "rows") -> DataFrame:
+def table_counts(
+    store: TableStore, names: Sequence[str], label: str = "result", count: str = "rows"
+) -> DataFrame:
     """``(name, row count)`` of stored tables, as a lazy DataFrame."""
     return _union_all(
         [
@@ -317,7 +319,10 @@ def apply_movie_changes(
     rel = store.stage(name, updated)
     rejects = rejected.select(F.lit("movie_updates").alias("input"), F.to_json(F.struct("*")).alias("line"))
     rej_rel = store.stage(REJECTED_CHANGES, rejects)
-    store.commit(replace={name: ([rel], updated.schema)}, append={REJECTED_CHANGES: ([rej_rel], REJECTS_SCHEMA)})
+    store.commit(
+        replace={name: ([rel], updated.schema)},
+        append={REJECTED_CHANGES: ([rej_rel], REJECTS_SCHEMA)},
+    )
     return store.read(name)
 
 

@@ -166,7 +166,8 @@ def _lookup(spark: SparkSession, tables_dir: str, table: str, key: str, split_by
 
 def most_active_user(rows: DataFrame) -> DataFrame:
     """The uid with the most rows (smallest on ties), as a one-row relation."""
-    return rows.groupBy("uid").count().orderBy(F.col("count").desc(), F.col("uid").asc()).limit(1).select("uid")
+    counts = rows.groupBy("uid").count()
+    return counts.orderBy(F.col("count").desc(), F.col("uid").asc()).limit(1).select("uid")
 
 
 def ratings_of_movies(spark: SparkSession, tables_dir: str, mids=(7,)) -> DataFrame:

@@ -88,7 +88,9 @@ def fold_monthly_counts(store: TableStore, batch: DataFrame, zone: str = "UTC")
     if not store.exists(name):
         first = delta.select("mid", "count", "yearmonth")
         return {name: ([delta_rel], first.schema)}
-    merged = merge_by_key(store.read(name), delta, ["mid", "yearmonth"], [F.sum("count").cast("bigint").alias("count")])
+    merged = merge_by_key(
+        store.read(name), delta, ["mid", "yearmonth"], [F.sum("count").cast("bigint").alias("count")]
+    )
     rel, _ = _stage(store, name, merged)
     return {name: ([rel], merged.schema)}
 
