@@ -33,11 +33,13 @@ def approx_monthly_active_users(ratings: DataFrame, lg_k: int = 14, zone: str =
     return sketches.select("yearmonth", _estimate("sketch").alias("users"))
 
 
-def approx_median_score(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_median_score(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate lower median of each movie's non-null, non-NaN scores.
 
     With relative error ``1/accuracy`` the returned value's rank is within ``n/accuracy``
-    of ``ceil(n/2)``, which is exact for any group of up to ``accuracy`` scores.
+    of ``ceil(n/2)``: exact for groups of up to ``accuracy`` scores and within 0.1% of n
+    above that, while each group's summary stays bounded by about ``accuracy`` entries
+    times a logarithmic factor, however many ratings a popular movie has.
     """
     considered = ratings.filter(F.col("score").isNotNull() & ~F.isnan("score"))
     return considered.groupBy("mid").agg(
