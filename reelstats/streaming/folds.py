@@ -75,24 +75,45 @@ def fold_movie_totals(store: TableStore, batch: DataFrame) -> tuple[dict, DataFr
     return {TOTALS: ([rel], merged.schema)}, totals
 
 
+MONTHLY = "rate_more_recently_movies"
+
+
 def fold_monthly_counts(store: TableStore, batch: DataFrame, zone: str = "UTC") -> dict:
-    name = "rate_more_recently_movies"
+    """Fold a micro-batch into the monthly counts, rewriting only the years it touches.
+
+    The stored table is kept as one folder per calendar year. Ratings arrive roughly in
+    time order, so a micro-batch touches the current year and a few late ones: only their
+    folders are read, merged with the batch's counts and rewritten; every other year's
+    folder is carried over in the commit. The touched years (a short list) are taken to the
+    driver to choose the folders.
+    """
     delta_rel, delta = _stage(
         store,
-        f"{name}_batch",
+        f"{MONTHLY}_batch",
         bind(batch, RATINGS)
         .select("mid", year_month(F.col("timestamp"), zone).alias("yearmonth"))
         .groupBy("mid", "yearmonth")
-        .agg(F.count(F.lit(1)).alias("count")),
-    )
-    if not store.exists(name):
-        first = delta.select("mid", "count", "yearmonth")
-        return {name: ([delta_rel], first.schema)}
-    merged = merge_by_key(
-        store.read(name), delta, ["mid", "yearmonth"], [F.sum("count").cast("bigint").alias("count")]
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select("mid", "count", "yearmonth"),
     )
-    rel, _ = _stage(store, name, merged)
-    return {name: ([rel], merged.schema)}
+    years = store.meta(MONTHLY).get("years", {}) if store.exists(MONTHLY) else {}
+    year = F.floor(F.col("yearmonth") / 100).cast("int")
+    touched = [_year_key(r[0]) for r in delta.select(year.alias("y")).distinct().collect()]
+    old_folders = [years[y] for y in touched if y in years]
+    old = store.read_staged(old_folders, delta.schema) if old_folders else None
+    merged = delta if old is None else old.unionByName(delta).groupBy("mid", "yearmonth").agg(
+        F.sum("count").cast("bigint").alias("count")
+    ).select("mid", "count", "yearmonth")
+    written = store.stage_partitions(MONTHLY, merged.withColumn("_year", year), "_year")
+    years.update(written)
+    return {
+        "replace": {MONTHLY: (sorted(years.values()), delta.schema)},
+        "meta": {MONTHLY: {"years": years}},
+    }
+
+
+def _year_key(value) -> str:
+    return "null" if value is None else str(value)
 
 
 def rate_more_movies(store: TableStore, batch: DataFrame) -> dict:
@@ -134,7 +155,8 @@ def statistics(store: TableStore, batch: DataFrame, movies: DataFrame, zone: str
             }
         )
         replace, totals = first["totals"]
-        replace.update(first["monthly"])
+        monthly = first["monthly"]
+        replace.update(monthly["replace"])
         outputs = {
             "rate_more_movies": totals.select("mid", "cnt"),
             "average_movies": averages_of(totals),
@@ -145,7 +167,7 @@ def statistics(store: TableStore, batch: DataFrame, movies: DataFrame, zone: str
             replace[name] = ([written[name]], df.schema)
     finally:
         batch.unpersist()
-    return {"replace": replace}
+    return {"replace": replace, "meta": monthly["meta"]}
 
 
 # -- tags -----------------------------------------------------------------------------

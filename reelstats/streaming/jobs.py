@@ -142,7 +142,7 @@ def stream_rate_more_recently_movies(spark: SparkSession, tables_dir: str) -> Da
     """Ratings per movie and UTC month kept current; late rows count in their own month."""
     store, checkpoint = _setup(spark, "monthly")
     stream_fold(spark, _stream(spark, tables_dir, "ratings"), store, checkpoint, "monthly",
-                lambda batch, _: {"replace": folds.fold_monthly_counts(store, batch)})
+                lambda batch, _: folds.fold_monthly_counts(store, batch))
     return store.read("rate_more_recently_movies")
 
 

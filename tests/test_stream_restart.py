@@ -128,3 +128,21 @@ def test_ingest_stream_over_batches_and_restart(spark, scratch_dir, sf001):
     ingest_stream(core.table_stream(spark, folder, LINES, 1), "ratings", sink, checkpoint)
     assert rows_of(ingested(spark, sink, RATINGS)) == rows_of(reports.ingest_ratings(spark, sf001))
     assert ingest_rejects(spark, sink).count() == reports.rejected_lines(spark, sf001).filter("input = 'ratings'").count()
+
+
+def test_monthly_fold_rewrites_only_touched_years(spark, scratch_dir, ratings):
+    from reelstats.plans.jobs import MONTHLY_SCHEMA
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    y2005 = F.col("timestamp") < F.lit(1136073600)  # before 2006-01-01 UTC
+    first, later = ratings.filter(y2005 | F.col("timestamp").isNull()), ratings.filter(~y2005)
+    store.commit(**folds.fold_monthly_counts(store, first))
+    before = dict(store.meta("rate_more_recently_movies")["years"])
+    recent = later.filter(F.col("timestamp") >= F.lit(1451606400))  # 2016 and later
+    store.commit(**folds.fold_monthly_counts(store, recent))
+    store.commit(**folds.fold_monthly_counts(store, later.filter(F.col("timestamp") < F.lit(1451606400))))
+    after = store.meta("rate_more_recently_movies")["years"]
+    untouched = [y for y in before if y not in ("null",) and int(y) < 2006]
+    assert untouched and all(after[y] == before[y] for y in untouched)
+    stored = store.read("rate_more_recently_movies").select(*MONTHLY_SCHEMA.names)
+    assert rows_of(stored) == rows_of(stats.rate_more_recently_movies(ratings))
