@@ -87,27 +87,31 @@ def fold_monthly_counts(store: TableStore, batch: DataFrame, zone: str = "UTC")
     folder is carried over in the commit. The touched years (a short list) are taken to the
     driver to choose the folders.
     """
-    delta_rel, delta = _stage(
-        store,
-        f"{MONTHLY}_batch",
+    counts = (
         bind(batch, RATINGS)
         .select("mid", year_month(F.col("timestamp"), zone).alias("yearmonth"))
         .groupBy("mid", "yearmonth")
         .agg(F.count(F.lit(1)).alias("count"))
-        .select("mid", "count", "yearmonth"),
+        .select("mid", "count", "yearmonth")
     )
-    years = store.meta(MONTHLY).get("years", {}) if store.exists(MONTHLY) else {}
     year = F.floor(F.col("yearmonth") / 100).cast("int")
-    touched = [_year_key(r[0]) for r in delta.select(year.alias("y")).distinct().collect()]
-    old_folders = [years[y] for y in touched if y in years]
-    old = store.read_staged(old_folders, delta.schema) if old_folders else None
-    merged = delta if old is None else old.unionByName(delta).groupBy("mid", "yearmonth").agg(
-        F.sum("count").cast("bigint").alias("count")
-    ).select("mid", "count", "yearmonth")
-    written = store.stage_partitions(MONTHLY, merged.withColumn("_year", year), "_year")
-    years.update(written)
+    if not store.exists(MONTHLY):
+        # first micro-batch: its counts are the table
+        years = store.stage_partitions(MONTHLY, counts.withColumn("_year", year), "_year")
+    else:
+        _, delta = _stage(store, f"{MONTHLY}_batch", counts)
+        years = store.meta(MONTHLY).get("years", {})
+        touched = [_year_key(r[0]) for r in delta.select(year.alias("y")).distinct().collect()]
+        old_folders = [years[y] for y in touched if y in years]
+        merged = delta
+        if old_folders:
+            old = store.read_staged(old_folders, delta.schema)
+            merged = old.unionByName(delta).groupBy("mid", "yearmonth").agg(
+                F.sum("count").cast("bigint").alias("count")
+            ).select("mid", "count", "yearmonth")
+        years.update(store.stage_partitions(MONTHLY, merged.withColumn("_year", year), "_year"))
     return {
-        "replace": {MONTHLY: (sorted(years.values()), delta.schema)},
+        "replace": {MONTHLY: (sorted(years.values()), counts.schema)},
         "meta": {MONTHLY: {"years": years}},
     }
 
