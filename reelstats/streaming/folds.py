@@ -2,8 +2,9 @@
 arguments (staged replacements and appends) that bring the stored tables up to date.
 
 Running totals are kept as decomposable sums (rows, sum of non-null scores, their number),
-so folding a batch is a union with the stored totals and one aggregation; the result is the
-same however the input is cut into batches.
+so folding a batch adds the batch's sums to the stored sums of the keys it touches; the
+result is the same however the input is cut into batches. Each batch's sums are written once
+and read back, so the merge never recomputes them.
 """
 
 from __future__ import annotations

@@ -2,9 +2,11 @@
 
 Each function streams one input table (``<dir>/<name>.parquet``) through a Structured
 Streaming query into a fresh table store, runs until all available input is processed
-(``availableNow``), and returns the stored result. The same folds run unchanged in a
-continuous deployment by calling ``core.run(..., available_now=False)`` on a folder that
-receives new files. The ``*_SQL`` constants state each final result in DuckDB SQL.
+(``availableNow``), and returns the stored result. Ingestion writes through Spark's Parquet
+file sink; result streams fold micro-batches into the store (``streaming.folds``); the
+monthly count with allowed lateness keeps its windows in Spark's state store. The same
+code runs continuously with a processing-time trigger on a folder that receives new files.
+The ``*_SQL`` constants state each final result in DuckDB SQL.
 """
 
 from __future__ import annotations
