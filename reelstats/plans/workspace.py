@@ -3,8 +3,9 @@
 Stored tables live under a shared folder the whole cluster can reach. The folder is taken
 from the session: ``spark.reelstats.warehouse`` when set, else the session's checkpoint
 folder (``spark.checkpoint.dir`` or the one set on the SparkContext). Only when neither is
-set, as in a local test session, a fresh local folder is created and also installed as the
-checkpoint folder.
+set and the session runs in local mode, as in tests, a fresh local folder is created and
+also installed as the checkpoint folder; on a cluster a missing setting is an error, since
+a machine-local folder is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or spark.reelstats.warehouse) to a folder shared by the cluster"
+            )
         root = tempfile.mkdtemp(prefix="reelstats-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
