@@ -38,12 +38,27 @@ def genre_matches(scored: DataFrame, labels: Sequence[str] = GENRE_LABELS) -> Da
     )
 
 
+def labelled_scores(
+    movies: DataFrame, averages: DataFrame, labels: Sequence[str] = GENRE_LABELS
+) -> DataFrame:
+    """``(label, mid, avg)`` for every label a scored movie row matches.
+
+    Labels are attached on the catalogue side first, so the join carries only
+    ``(mid, label)`` rows instead of the wide genre text, and movie rows matching no label
+    never reach it. The result equals ``genre_matches(movie_scores(...))``.
+    """
+    labelled = movies.select(
+        "mid", F.explode(matching_labels(F.col("genres"), labels)).alias("label")
+    )
+    return labelled.join(averages.select("mid", "avg"), "mid", "inner").select("label", "mid", "avg")
+
+
 def genre_leaderboard(
     movies: DataFrame, ratings: DataFrame, labels: Sequence[str] = GENRE_LABELS, k: int = 10
 ) -> DataFrame:
     """Flat leaderboard ``(genres, rank, rid, score)``: per label the ``k`` best scored movie
     rows by average descending (NaN then null last), ties by ascending mid."""
-    return rank_genre_matches(genre_matches(movie_scores(movies, average_movies(ratings)), labels), k)
+    return rank_genre_matches(labelled_scores(movies, average_movies(ratings), labels), k)
 
 
 def rank_genre_matches(matches: DataFrame, k: int = 10) -> DataFrame:

@@ -234,7 +234,7 @@ def stage_statistics(
     averages = totals.select("mid", "avg")
     top = genres.nest_leaderboard(
         genres.rank_genre_matches(
-            genres.genre_matches(genres.movie_scores(movies, averages), labels), k
+            genres.labelled_scores(movies, averages, labels), k
         )
     )
     staged = Staged()

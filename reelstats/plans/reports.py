@@ -238,8 +238,8 @@ FROM movies m JOIN (SELECT mid, avg(score) AS avg FROM ratings GROUP BY mid) a O
 
 def genre_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and scored movie pairs where the movie's genres contain the label."""
-    scored = movie_scores(spark, tables_dir)
-    return genres.genre_matches(scored)
+    ratings = _t(spark, tables_dir, "ratings")
+    return genres.labelled_scores(_t(spark, tables_dir, "movies"), stats.average_movies(ratings))
 
 
 GENRE_MATCHES_SQL = f"""

@@ -138,7 +138,7 @@ def average_movies(store: TableStore, batch: DataFrame) -> dict:
 def leaderboard_from_totals(
     movies: DataFrame, totals: DataFrame, labels: Sequence[str] = GENRE_LABELS, k: int = 10
 ) -> DataFrame:
-    matches = genres.genre_matches(genres.movie_scores(movies, averages_of(totals)), labels)
+    matches = genres.labelled_scores(movies, averages_of(totals), labels)
     return genres.rank_genre_matches(matches, k)
 
 
