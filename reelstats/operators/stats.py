@@ -175,10 +175,14 @@ def score_distribution(ratings: DataFrame) -> DataFrame:
 
 def movie_rating_span(ratings: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per movie: first and last rating time and the number of calendar months with a
-    rating (rows without a time are left out)."""
+    rating (rows without a time are left out). Reduced per (movie, month) first, so the
+    month count needs no row expansion."""
     timed = ratings.filter(F.col("timestamp").isNotNull())
-    return timed.groupBy("mid").agg(
-        F.min("timestamp").alias("first_rated"),
-        F.max("timestamp").alias("last_rated"),
-        F.count_distinct(year_month(F.col("timestamp"), zone)).alias("months"),
+    per_month = timed.groupBy("mid", year_month(F.col("timestamp"), zone).alias("yearmonth")).agg(
+        F.min("timestamp").alias("first_rated"), F.max("timestamp").alias("last_rated")
+    )
+    return per_month.groupBy("mid").agg(
+        F.min("first_rated").alias("first_rated"),
+        F.max("last_rated").alias("last_rated"),
+        F.count(F.lit(1)).alias("months"),
     )
