@@ -65,3 +65,12 @@ def test_lookup_by_relation_prunes_buckets(spark, sf001, scratch_dir):
     assert rows_of(found) == rows_of(expected)
     many = [r.uid for r in ids.collect()] * 1 + list(range(10**6, 10**6 + 1500))
     assert rows_of(lookup(spark, store, name, many)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("name", ["movie_rating_stats", "ratings_per_user", "movie_rating_span", "repeated_ratings"])
+def test_distinct_counts_do_not_expand_rows(spark, sf001, name):
+    assert "Expand" not in plan_of(getattr(reports, name)(spark, sf001))
+
+
+def test_validation_of_repeats_shuffles_once(spark, sf001):
+    assert plan_of(reports.repeated_ratings(spark, sf001)).count("Exchange hashpartitioning") == 1
