@@ -42,16 +42,19 @@ def movies_with_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
-    """Per distinct tag value: rows, distinct users and distinct movies."""
-    return (
-        tags.filter(F.col("tag").isNotNull())
-        .groupBy("tag")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("uid").alias("users"),
-            F.count_distinct("mid").alias("movies"),
-        )
+    """Per distinct tag value: rows, distinct users and distinct movies.
+
+    Each distinct count runs as two aggregation levels, (tag, user) then tag and
+    (tag, movie) then tag, so a tag used by very many people is spread over tasks by its
+    pairs and no row is duplicated; the two per-tag results join one row to one row.
+    """
+    used = tags.filter(F.col("tag").isNotNull())
+    by_user = used.groupBy("tag", "uid").agg(F.count(F.lit(1)).alias("rows"))
+    per_tag = by_user.groupBy("tag").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count("uid").alias("users")
     )
+    movies = used.select("tag", "mid").distinct().groupBy("tag").agg(F.count("mid").alias("movies"))
+    return per_tag.join(movies, "tag").select("tag", "rows", "users", "movies")
 
 
 def one_row_per_movie(movies: DataFrame) -> DataFrame:

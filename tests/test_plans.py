@@ -67,7 +67,9 @@ def test_lookup_by_relation_prunes_buckets(spark, sf001, scratch_dir):
     assert rows_of(lookup(spark, store, name, many)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("name", ["movie_rating_stats", "ratings_per_user", "movie_rating_span", "repeated_ratings"])
+@pytest.mark.parametrize(
+    "name", ["movie_rating_stats", "ratings_per_user", "movie_rating_span", "repeated_ratings", "tag_counts"]
+)
 def test_distinct_counts_do_not_expand_rows(spark, sf001, name):
     assert "Expand" not in plan_of(getattr(reports, name)(spark, sf001))
 
