@@ -7,8 +7,9 @@ in many registers, so documents that agree in all registers of some band are com
 1. Documents with equal sets are one class, spoken for by the smallest id.
 2. In every bucket (band and its registers), all members are checked against the smallest one.
    That alone joins up a large group of near copies, at one comparison a member.
-3. What a bucket has not joined that way is compared member by member, in blocks spread over
-   the cluster, so that a link between two members that are both unlike the smallest is found.
+3. In buckets not joined up that way, sketches are compared member by member, in blocks spread
+   over the cluster. Members whose sketches allow a link form groups, and within a group full sets
+   are compared, again in blocks, so that links which bypass the smallest member are found.
 4. Links, all confirmed on full shingle sets, are followed to connected components.
 
 Pairs are only looked at inside a task. What a task returns is a spanning forest of the links it
@@ -113,14 +114,12 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _open_pairs(rows: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of pairs in the same cell that may be linked and are not known to be joined.
 
-    A pair that shares several buckets is taken in the first one only, and in a cell of two
-    blocks only if it has a member of each.
+    In a cell of two blocks, a pair has a member of each.
     """
     cell, joined = rows["cell"].to_numpy(), rows["joined"].to_numpy()
-    bucket, mixed, block = rows["bucket"].to_numpy(), rows["mixed"].to_numpy(), rows["block"].to_numpy()
+    mixed, block = rows["mixed"].to_numpy(), rows["block"].to_numpy()
     size = rows["n_shingles"].to_numpy().astype(np.float64)
     registers = np.stack([np.frombuffer(x, dtype=np.uint16) for x in rows["registers"]])
-    bands = np.stack(rows["bands"].to_list())
     for apart in range(1, len(rows)):
         i = np.flatnonzero(cell[apart:] == cell[:-apart])
         if len(i) == 0:
@@ -129,38 +128,48 @@ def _open_pairs(rows: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray,
         wanted = (joined[i] != joined[j]) & (~mixed[i] | (block[i] != block[j]))
         i, j = i[wanted], j[wanted]
         close = may_be_linked(registers[i], registers[j], size[i], size[j], percent)
-        i, j = i[close], j[close]
-        met = bands[i] == bands[j]
-        first = bands[i, met.argmax(axis=1)] == bucket[i]
-        if first.any():
-            yield i[first], j[first]
+        if close.any():
+            yield i[close], j[close]
 
 
-def _members_to_check(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+class _Forest:
+    """Sets of keys that links have joined."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def root(self, key: int) -> int:
+        parent = self.parent
+        while (above := parent.get(key, key)) != key:
+            parent[key] = parent.get(above, above)
+            key = above
+        return key
+
+    def join(self, a: int, b: int) -> None:
+        self.parent[self.root(a)] = self.root(b)
+
+
+def _possible_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Members that may be linked, joined up by as few pairs as that takes."""
     for rows in _whole_groups(batches):
-        found = [np.concatenate(pair) for pair in _open_pairs(rows, percent)]
-        if found:
-            yield rows.iloc[np.unique(np.concatenate(found))][["bucket", "id", "joined"]]
+        ids, forest, links = rows["id"].to_list(), _Forest(), []
+        for left, right in _open_pairs(rows, percent):
+            for i, j in zip(left.tolist(), right.tolist()):
+                if forest.root(ids[i]) != forest.root(ids[j]):
+                    forest.join(ids[i], ids[j])
+                    links.append((ids[i], ids[j]))
+        yield pd.DataFrame(links, columns=["a", "b"])
 
 
 def _links_in_cells(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Links confirmed on full sets, less those between members already joined."""
     for rows in _whole_groups(batches):
-        ids = rows["id"].to_numpy()
+        ids, forest, links = rows["id"].to_list(), _Forest(), []
         sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"]]
-        parent = {key: key for key in rows["joined"]}
-
-        def root(key: int) -> int:
-            while parent[key] != key:
-                parent[key] = parent[parent[key]]
-                key = parent[key]
-            return key
-
-        links = []
         for left, right in _open_pairs(rows, percent):
-            for i, j in zip(left, right):
-                a, b = root(rows["joined"].iat[i]), root(rows["joined"].iat[j])
-                if a != b and _linked(sets[i], sets[j], percent):
-                    parent[a] = b
+            for i, j in zip(left.tolist(), right.tolist()):
+                if forest.root(ids[i]) != forest.root(ids[j]) and _linked(sets[i], sets[j], percent):
+                    forest.join(ids[i], ids[j])
                     links.append((ids[i], ids[j]))
         yield pd.DataFrame(links, columns=["a", "b"])
 
@@ -174,17 +183,20 @@ def _confirm(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _in_cells(members: DataFrame) -> DataFrame:
-    """Members of buckets dealt into cells: one for each pair of blocks of their bucket."""
-    sized = with_group_totals(members, ["bucket"], "id", {"size": (F.count(F.lit(1)), F.sum)})
+def _in_cells(members: DataFrame, details: DataFrame) -> DataFrame:
+    """Members of groups dealt into cells, one for each pair of blocks of their group.
+
+    ``details`` of each id join it last, so that only narrow rows are regrouped before.
+    """
+    sized = with_group_totals(members, ["group"], "id", {"size": (F.count(F.lit(1)), F.sum)})
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     dealt = sized.withColumn("block", own).withColumn("other", other)
-    cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-    return dealt.select("*", cell.alias("cell"), (F.col("block") != F.col("other")).alias("mixed")).drop(
-        "size", "other"
-    )
+    cell = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
+    mixed = F.col("block") != F.col("other")
+    cells = dealt.select("id", "joined", "block", cell.alias("cell"), mixed.alias("mixed"))
+    return cells.join(details, "id").repartition("cell").sortWithinPartitions("cell")
 
 
 def near_duplicates(
@@ -231,21 +243,19 @@ def near_duplicates(
 
     at_hub = hub_links.select(F.col("a").alias("hub"), F.col("b").alias("id"), F.lit(True).alias("linked"))
     joined = members.join(at_hub, ["hub", "id"], "left").select(
-        "bucket", "id", F.when(F.col("linked"), F.col("hub")).otherwise(F.col("id")).alias("joined")
+        F.col("bucket").alias("group"), "id", F.when(F.col("linked"), F.col("hub")).otherwise(F.col("id")).alias("joined")
     )
     ends = {"low": (F.min("joined"), F.min), "high": (F.max("joined"), F.max)}
-    unfinished = with_group_totals(joined, ["bucket"], "id", ends).where("low < high").drop("low", "high")
-    known = speakers.select("id", "n_shingles", "registers", "bands")
-
-    def by_cell(part: DataFrame) -> DataFrame:
-        return _in_cells(part).repartition("cell").sortWithinPartitions("cell")
+    unfinished = with_group_totals(joined, ["group"], "id", ends).where("low < high").drop("low", "high")
+    known = speakers.select("id", "n_shingles", "registers")
 
-    to_check = cut_lineage(
-        by_cell(unfinished.join(known, "id"))
-        .mapInPandas(lambda batches: _members_to_check(batches, percent), "bucket long, id long, joined long")
-        .distinct()
+    possible = _in_cells(unfinished, known).mapInPandas(
+        lambda batches: _possible_links(batches, percent), "a long, b long"
+    )
+    alike = connected_components(possible).select(
+        F.col("component").alias("group"), F.col("node").alias("id"), F.col("node").alias("joined")
     )
-    more_links = by_cell(to_check.join(known, "id").join(sets, "id")).mapInPandas(
+    more_links = _in_cells(alike, known.join(sets, "id")).mapInPandas(
         lambda batches: _links_in_cells(batches, percent), "a long, b long"
     )
     copies = classes.where("id <> speaker").select("id", "speaker")
