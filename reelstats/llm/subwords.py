@@ -10,12 +10,11 @@ itself. The result scores the same as if the text had been encoded in one go.
 
 from __future__ import annotations
 
-import array
 import dataclasses
 import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -26,11 +25,10 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.groups import cut_lineage
 
-SPACE = "▁"  # how pieces write a space
-LITERAL_SPACE = "￿"  # stands for U+2581 in a text, which no piece may match
+SPACE = "▁"  # how pieces write a space; the character itself, in a text, becomes bytes
 CHUNK = 50_000  # characters; longer texts are encoded in chunks
 NEVER = -(2**60)
-MEMO = 800_000  # words whose pieces a worker remembers
+MEMO = 300_000  # words whose pieces a worker remembers
 
 
 @dataclasses.dataclass(frozen=True)
@@ -85,65 +83,63 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.memo: dict[str, tuple[bytes, int]] = {}
-        self.characters = frozenset(piece for piece in vocabulary.pieces if len(piece) == 1)
+        self.memo: dict[str, bytes] = {}
+        self.scores = {i: score for i, score in vocabulary.pieces.values()}
+        self.characters = frozenset(piece.replace(SPACE, " ") for piece in vocabulary.pieces if len(piece) == 1)
         self.matcher = ahocorasick.Automaton()
         for piece, (i, score) in vocabulary.pieces.items():
-            self.matcher.add_word(piece, (len(piece), (i,), score))
+            self.matcher.add_word(piece.replace(SPACE, " "), (len(piece), _packed(i), score))
         self.matcher.make_automaton()
 
-    def _matches(self, word: str) -> list[tuple[int, tuple[int, tuple[int, ...], int]]]:
+    def _matches(self, word: str) -> Iterable[tuple[int, tuple[int, bytes, int]]]:
         """Every piece in ``word``, and the bytes of every character that is no piece, by end."""
-        text = word.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)
-        found = list(self.matcher.iter(text))
-        if not self.characters.issuperset(text):
-            for i, character in enumerate(text):
-                if character not in self.characters:
-                    ids = tuple(self.vocabulary.byte_ids[byte] for byte in word[i].encode())
-                    found.append((i, (1, ids, self.vocabulary.byte_score * len(ids))))
-            found.sort(key=lambda match: match[0])
-        return found
-
-    def best_ends(self, word: str, last_start: int) -> tuple[list[int], list[tuple[int, tuple[int, ...]]]]:
+        found = self.matcher.iter(word)
+        if self.characters.issuperset(word):
+            return found
+        byte_ids, score = self.vocabulary.byte_ids, self.vocabulary.byte_score
+        raw = [(i, char.encode()) for i, char in enumerate(word) if char not in self.characters]
+        added = [(i, (1, _packed(*(byte_ids[byte] for byte in data)), score * len(data))) for i, data in raw]
+        return sorted([*found, *added], key=lambda match: match[0])
+
+    def best_ends(self, word: str, last_start: int) -> tuple[list[int], list[tuple[int, bytes] | None]]:
         """Best score of each end in ``word``, from pieces that start before ``last_start``, and
         for each end the start and ids of the last piece."""
-        best, back = [0] + [NEVER] * len(word), [(0, ())] * (len(word) + 1)
+        best, back = [0] + [NEVER] * len(word), [None] * (len(word) + 1)
         for last, (length, ids, score) in self._matches(word):
             start = last + 1 - length
-            if start < last_start and best[start] + score > best[last + 1]:
-                best[last + 1], back[last + 1] = best[start] + score, (start, ids)
+            score += best[start]
+            if score > best[last + 1] and start < last_start:
+                best[last + 1] = score
+                back[last + 1] = start, ids
         return best, back
 
-    def cut(self, word: str, end: int | None = None, last_start: int | None = None) -> tuple[bytes, int]:
-        """The ids of the best pieces up to ``end``, as 32-bit integers, and their score."""
-        end = len(word) if end is None else end
-        best, back = self.best_ends(word, len(word) if last_start is None else last_start)
-        parts, at = [], end
-        while at:
-            start, ids = back[at]
+    def cut(self, word: str, end: int, last_start: int) -> bytes:
+        """The ids of the best pieces up to ``end``, as 32-bit integers."""
+        back, parts = self.best_ends(word, last_start)[1], []
+        while end:
+            end, ids = back[end]
             parts.append(ids)
-            at = start
-        return array.array("i", [i for ids in reversed(parts) for i in ids]).tobytes(), best[end]
+        parts.reverse()
+        return b"".join(parts)
 
-    def words_of(self, text: str) -> list[tuple[bytes, int]]:
-        memo = self.memo
-        found = self.vocabulary.words.findall(text)
+    def ids_of(self, text: str) -> bytes:
+        if len(self.memo) > MEMO:
+            self.memo.clear()
+        memo, found = self.memo, self.vocabulary.words.findall(text)
         for word in set(found).difference(memo):
-            if len(memo) >= MEMO:
-                memo = self.memo = {}  # words still needed are cut again below
-            memo[word] = self.cut(word)
-        return [memo[word] if word in memo else self.cut(word) for word in found]
+            memo[word] = self.cut(word, len(word), len(word))
+        return b"".join([memo[word] for word in found])
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text, which pieces see as if a space came before it."""
-        return np.frombuffer(b"".join([ids for ids, _ in self.words_of(" " + text)]), np.int32) if text else _NO_IDS
+        return np.frombuffer(self.ids_of(" " + text), np.int32) if text else _NO_IDS
 
-    def _parts(self, text: str, entry: int, size: int) -> tuple[list[tuple[bytes, int]], str, int]:
-        """Words of a chunk after the first ``entry`` characters, all but the last one cut; the
-        last one with what follows the chunk, and where in it the chunk ends."""
+    def _parts(self, text: str, entry: int, size: int) -> tuple[bytes, str, int]:
+        """The ids of a chunk after its first ``entry`` characters and before its last word; that
+        word with what follows the chunk; and where in it the chunk ends."""
         words = self.vocabulary.words.findall(text[entry:size])
         head = "".join(words[:-1])
-        return self.words_of(head), text[entry + len(head) :], size - entry - len(head)
+        return self.ids_of(head), text[entry + len(head) :], size - entry - len(head)
 
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Best scores from each entry state to each exit state of a chunk of ``size`` characters.
@@ -158,9 +154,10 @@ class Encoder:
                 continue
             done, last, inside = self._parts(text, entry, size)
             best, _ = self.best_ends(last, inside)
+            before = sum(self.scores.get(i, self.vocabulary.byte_score) for i in np.frombuffer(done, np.int32).tolist())
             for exit_state, score in enumerate(best[inside : inside + states]):
                 if score > NEVER:
-                    scores[entry, exit_state] = score + sum(score for _, score in done)
+                    scores[entry, exit_state] = score + before
         return scores
 
     def between(self, text: str, size: int, entry: int, exit_state: int) -> np.ndarray:
@@ -168,13 +165,16 @@ class Encoder:
         if entry >= size:
             return _NO_IDS
         done, last, inside = self._parts(text, entry, size)
-        ids, _ = self.cut(last, inside + exit_state, inside)
-        return np.frombuffer(b"".join([part for part, _ in done] + [ids]), np.int32)
+        return np.frombuffer(done + self.cut(last, inside + exit_state, inside), np.int32)
 
 
 _NO_IDS = np.array([], dtype=np.int32)
 
 
+def _packed(*ids: int) -> bytes:
+    return np.array(ids, dtype=np.int32).tobytes()
+
+
 def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The max-plus product of two transfer matrices."""
     return np.maximum((a[:, :, None] + b[None, :, :]).max(axis=1), NEVER)
