@@ -28,7 +28,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             with_group_totals(both, ["a"], "b", least)
             .where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-            .distinct()
         )
         small = with_group_totals(large, ["a"], "b", least)
         hung = small.select("a", F.col("least").alias("b")).union(
