@@ -28,7 +28,7 @@ from reelstats.llm.groups import cut_lineage
 SPACE = "▁"  # how pieces write a space; the character itself, in a text, becomes bytes
 CHUNK = 50_000  # characters; longer texts are encoded in chunks
 NEVER = -(2**60)
-MEMO = 300_000  # words whose pieces a worker remembers
+MEMO = 150_000  # words whose pieces a worker remembers
 
 
 @dataclasses.dataclass(frozen=True)
@@ -134,6 +134,9 @@ class Encoder:
         """The ids of a whole text, which pieces see as if a space came before it."""
         return np.frombuffer(self.ids_of(" " + text), np.int32) if text else _NO_IDS
 
+    def _score(self, ids: bytes) -> int:
+        return sum(self.scores.get(i, self.vocabulary.byte_score) for i in np.frombuffer(ids, np.int32).tolist())
+
     def _parts(self, text: str, entry: int, size: int) -> tuple[bytes, str, int]:
         """The ids of a chunk after its first ``entry`` characters and before its last word; that
         word with what follows the chunk; and where in it the chunk ends."""
@@ -147,14 +150,20 @@ class Encoder:
         ``text`` is the chunk and as many characters after it as a piece can reach.
         """
         states = self.vocabulary.longest
+        marks = [match.start() for match in self.vocabulary.words.finditer(text, 0, size)]
+        shared = next((mark for mark in marks[:-1] if mark >= states), None)  # from here, all entries agree
+        middle = self._score(self.ids_of(text[shared : marks[-1]])) if shared else 0
         scores = np.full((states, states), NEVER, dtype=np.int64)
         for entry in range(min(states, size + 1)):
             if entry == size:
                 scores[entry, 0] = 0
                 continue
-            done, last, inside = self._parts(text, entry, size)
+            if shared:
+                done, last, inside = self.ids_of(text[entry:shared]), text[marks[-1] :], size - marks[-1]
+            else:
+                done, last, inside = self._parts(text, entry, size)
             best, _ = self.best_ends(last, inside)
-            before = sum(self.scores.get(i, self.vocabulary.byte_score) for i in np.frombuffer(done, np.int32).tolist())
+            before = self._score(done) + middle
             for exit_state, score in enumerate(best[inside : inside + states]):
                 if score > NEVER:
                     scores[entry, exit_state] = score + before
@@ -224,7 +233,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(held)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "ids": [encoder.encode(text) for text in batch["text"]]})
+            for rows in _slices(batch):
+                yield pd.DataFrame({"id": rows["id"], "ids": [encoder.encode(text) for text in rows["text"]]})
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(held)
@@ -265,6 +275,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     return short.union(joined).withColumnRenamed("id", id_col)
 
 
+def _slices(batch: pd.DataFrame, rows: int = 250) -> Iterator[pd.DataFrame]:
+    """A batch in parts, so that results do not pile up in the worker."""
+    for start in range(0, len(batch), rows):
+        yield batch.iloc[start : start + rows]
+
+
 _ENCODERS: dict[int, Encoder] = {}
 
 
@@ -287,7 +303,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id") -
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(text=[decode_ids(np.asarray(ids, np.int32), held.value) for ids in batch["ids"]])
+            for part in _slices(batch):
+                yield part.assign(text=[decode_ids(np.asarray(ids, np.int32), held.value) for ids in part["ids"]])
 
     rows = encoded.select(F.col(id_col).alias("id"), "ids")
     return rows.mapInPandas(read, f"id {kind}, ids array<int>, text string").withColumnRenamed("id", id_col)
