@@ -30,7 +30,7 @@ SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 def split_fields(line: Column, delimiter: str) -> Column:
     """Split at every ``delimiter`` after dropping empty fields at the end of the line."""
     d = re.escape(delimiter)
-    return F.split(F.regexp_replace(line, f"(?:{d})+$", ""), d, -1)
+    return F.split(F.regexp_replace(line, rf"(?:{d})+\z", ""), d, -1)
 
 
 def control_trim(field: Column) -> Column:

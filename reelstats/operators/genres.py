@@ -138,14 +138,11 @@ def user_genre_profile(
 ) -> DataFrame:
     """Per user and label: ratings given on matching movies and their mean score.
 
-    Each rating joins the label array of its movie (one row per movie, at most
-    ``len(labels)`` labels), so the join is many-to-one on mid: adaptive execution
-    broadcasts the label side when its measured size allows and otherwise splits the
-    partition of a very popular movie. Rows are exploded per label and aggregated with
-    map-side partial sums; ratings are shuffled once, by (uid, label).
+    Ratings join the distinct (mid, label) pairs of the catalogue. Adaptive execution
+    broadcasts the pairs when their measured size allows and otherwise splits the partition
+    of a very popular movie; sums are then built before the shuffle by (uid, label).
     """
-    joined = ratings.select("uid", "mid", "score").join(movie_label_sets(movies, labels), "mid", "inner")
-    exploded = joined.select("uid", F.explode("labels").alias("label"), "score")
-    return exploded.groupBy("uid", "label").agg(
+    joined = ratings.select("uid", "mid", "score").join(movie_labels(movies, labels), "mid", "inner")
+    return joined.groupBy("uid", "label").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("score").alias("avg")
     )

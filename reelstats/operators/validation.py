@@ -11,10 +11,10 @@ from reelstats.schemas import MOVIE_COLUMNS
 def orphans(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows whose mid names no movie (left anti join), unchanged with repeats kept.
 
-    The catalogue side is reduced to distinct ids first; adaptive execution broadcasts it
-    when its measured size allows and otherwise splits skewed partitions of the rows side.
+    Both sides come straight from their shuffle, so adaptive execution can broadcast the ids
+    when their measured size allows and otherwise split the partition of a popular movie.
     """
-    return rows.join(movies.select("mid").distinct(), "mid", "left_anti").select(*rows.columns)
+    return rows.join(movies.select("mid"), "mid", "left_anti").select(*rows.columns)
 
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -28,11 +28,10 @@ def duplicate_movie_ids(movies: DataFrame) -> DataFrame:
     """Mids stored in two or more rows, with row and distinct-version counts (all ten
     columns compared, nulls equal).
 
-    Rows are hash-partitioned by mid once; both aggregation levels then run inside those
-    partitions (a catalogue holds at most a few rows per mid, so no partition is hot).
+    Equal rows are counted before they are shuffled.
     """
     versions = (
-        movies.repartition("mid").groupBy(*MOVIE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        movies.groupBy(*MOVIE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     )
     per_mid = versions.groupBy("mid").agg(
         F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")
@@ -44,13 +43,11 @@ def repeated_ratings(ratings: DataFrame) -> DataFrame:
     """(uid, mid) pairs rated two or more times, with the number of distinct
     (score, timestamp) versions (nulls equal, NaN equal to NaN).
 
-    Rows are hash-partitioned by (uid, mid) once and both aggregation levels run inside
-    those partitions: one shuffle of ratings instead of two. A user rates a movie only a
-    few times, so no partition is hot.
+    Equal rows are counted before they are shuffled, so a pair with very many copies does not
+    land in one task.
     """
     versions = (
-        ratings.repartition("uid", "mid")
-        .groupBy("uid", "mid", "score", "timestamp")
+        ratings.groupBy("uid", "mid", "score", "timestamp")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_pair = versions.groupBy("uid", "mid").agg(

@@ -10,7 +10,7 @@ from reelstats.sources.lines import parse_movie_lines, parse_rating_lines, parse
 
 # Sample catalogue, rating and tag lines, made up for this test.
 MOVIE_LINES = [
-    "1^ Alpha (1995) ^ ^104 minutes^April 30, 1997^1995^English|Français ^Action|Crime ^A|B|A ^D1",
+    "1^ Alpha (2003) ^ ^88 minutes^March 3, 2004^2003^English|Français ^Action|Crime ^A|B|A ^D1",
     "2^Beta^^90 minutes^^1996^English^Musical|Drama^A^D2",
     "3^Gamma^^90 minutes^^1997^English^Sci-Fi|Drama^A^D3",
     "4^Delta^^90 minutes^^1998^English^Science Fiction|TV Movie^A^D4",
@@ -21,22 +21,22 @@ MOVIE_LINES = [
 RATING_LINES = [
     "1,1,4.0,1262303999",
     "2,1,5.0,1262304000",
-    "1,2,3.0,1260759179",
-    "1,2,4.0,1260759179",
-    "1,3,3.5,1260759179",
-    "2,4,2.0,1138537770",
-    "3,5,5.0,1138537770",
+    "1,2,3.0,1260500000",
+    "1,2,4.0,1260500000",
+    "1,3,3.5,1260500000",
+    "2,4,2.0,1137500000",
+    "3,5,5.0,1137500000",
     "3,7,1.0,0",
     "3,99,4.5,2147483647",
 ]
 TAG_LINES = [
-    "15,1,heist,1138537770",
-    "16,1, heist ,1138537771",
-    "16,1,Heist,1138537772",
-    "15,2,it's \"fine\",1138537770",
-    "15,3,,1138537770",
-    "17,3,space,1138537770",
-    "15,99,orphan,1138537770",
+    "15,1,heist,1137500000",
+    "16,1, heist ,1137500001",
+    "16,1,Heist,1137500002",
+    "15,2,it's \"fine\",1137500000",
+    "15,3,,1137500000",
+    "17,3,space,1137500000",
+    "15,99,orphan,1137500000",
 ]
 
 
@@ -62,7 +62,7 @@ def tag_rows(spark):
 def test_movie_fields_are_trimmed_and_extra_fields_ignored(movies):
     rows = {r.mid: r for r in movies.collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7]
-    assert rows[1].name == "Alpha (1995)"
+    assert rows[1].name == "Alpha (2003)"
     assert rows[1].describe == ""
     assert rows[1].language == "English|Français"
     assert rows[5].directors == "D5"
@@ -159,3 +159,8 @@ def test_strict_mode_fails_on_a_malformed_line(spark):
     parsed = parse_rating_lines(lines(spark, ["1,2,3.0,5", "bad"]), strict=True)
     with pytest.raises(Exception, match="malformed ratings line"):
         parsed.both.collect()
+
+
+def test_last_field_holding_a_line_break_character_is_kept(spark):
+    values = [f"8^n^d^t^i^s^l^g^a^{last}" for last in ("\r", "\u0085")]
+    assert parse_movie_lines(lines(spark, values)).rows.count() == 2
