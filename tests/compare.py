@@ -7,7 +7,10 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "ratings", "tags", "movie_lines", "rating_lines", "tag_lines", "movie_updates")
+TABLES = (
+    "movies", "ratings", "tags", "movie_lines", "rating_lines", "tag_lines", "movie_updates",
+    "documents", "conversations",
+)
 
 
 def duck(tables_dir: str, sql: str):
