@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelstats.llm.groups import cut_lineage, with_group_totals
+from reelstats.llm.groups import cut_lineage, with_plain_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,28 +17,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     very many neighbours is handled in parts. Loops and repeated links do no harm; without
     links the result is empty.
     """
-    least = {"least": (F.min("b"), F.min)}
-    edges = cut_lineage(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    least = {"least": F.min("b")}
+    ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = cut_lineage(ordered.distinct())
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (
-            with_group_totals(both, ["a"], "b", least)
+            with_plain_totals(both, ["a"], "b", least)
             .where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         )
-        small = with_group_totals(large, ["a"], "b", least)
+        small = with_plain_totals(large, ["a"], "b", least)
         hung = small.select("a", F.col("least").alias("b")).union(
             small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         )
-        edges = cut_lineage(hung.distinct())
+        seen = Observation()  # filled while the edges are written
         marks = F.xxhash64("a", "b").cast("decimal(38,0)")
-        now = edges.agg(F.count(F.lit(1)), F.sum(marks)).first()
-        if now == state:
+        edges = cut_lineage(hung.distinct().observe(seen, F.count(F.lit(1)).alias("edges"), F.sum(marks).alias("marks")))
+        if seen.get == state:
             break
-        state = now
+        state = seen.get
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
-from reelstats.llm.groups import cut_lineage, with_group_totals
+from reelstats.llm.groups import cut_lineage, with_plain_totals
 from reelstats.llm.shingles import factors, mix, shingle_set
 
 REGISTERS = 128
@@ -188,7 +188,7 @@ def _in_cells(members: DataFrame, details: DataFrame) -> DataFrame:
 
     ``details`` of each id join it last, so that only narrow rows are regrouped before.
     """
-    sized = with_group_totals(members, ["group"], "id", {"size": (F.count(F.lit(1)), F.sum)})
+    sized = with_plain_totals(members, ["group"], "id", {"size": F.count(F.lit(1))})
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -216,7 +216,7 @@ def near_duplicates(
     sketches = cut_lineage(rows.mapInPandas(lambda batches: _sketches(batches, words), _SKETCH))
     usable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     classes = cut_lineage(
-        with_group_totals(usable.select("id", "set_key"), ["set_key"], "id", {"speaker": (F.min("id"), F.min)})
+        with_plain_totals(usable.select("id", "set_key"), ["set_key"], "id", {"speaker": F.min("id")})
     )
     speakers = cut_lineage(usable.join(classes.where("id = speaker"), ["id", "set_key"], "left_semi"))
 
@@ -245,8 +245,8 @@ def near_duplicates(
     joined = members.join(at_hub, ["hub", "id"], "left").select(
         F.col("bucket").alias("group"), "id", F.when(F.col("linked"), F.col("hub")).otherwise(F.col("id")).alias("joined")
     )
-    ends = {"low": (F.min("joined"), F.min), "high": (F.max("joined"), F.max)}
-    unfinished = with_group_totals(joined, ["group"], "id", ends).where("low < high").drop("low", "high")
+    ends = {"low": F.min("joined"), "high": F.max("joined")}
+    unfinished = with_plain_totals(joined, ["group"], "id", ends).where("low < high").drop("low", "high")
     known = speakers.select("id", "n_shingles", "registers")
 
     possible = _in_cells(unfinished, known).mapInPandas(
