@@ -117,6 +117,32 @@ def fold_monthly_counts(store: TableStore, batch: DataFrame, zone: str = "UTC")
     }
 
 
+def open_monthly_counts(store: TableStore, batch: DataFrame, lateness_days: int, zone: str = "UTC") -> dict:
+    """Fold a micro-batch into the monthly counts, less ratings whose month is closed.
+
+    The watermark is the latest rating time seen so far, no later than the present, minus the
+    allowed lateness; months before the one that it lies in are closed. It is kept with the counts,
+    in the same commit. A rating stamped in the future counts in its month and does not move the
+    watermark. Ratings without a time belong to no month and are left out.
+    """
+    known = store.meta(MONTHLY).get("watermark") if store.exists(MONTHLY) else None
+    in_time = batch.where(F.col("timestamp").isNotNull())
+    if known is not None:
+        in_time = in_time.where(year_month(F.col("timestamp"), zone) >= year_month(F.lit(known), zone))
+    past = batch.where(F.col("timestamp") <= F.unix_seconds(F.current_timestamp()))
+    latest = past.agg(F.max("timestamp")).first()[0]
+    marks = [known, None if latest is None else latest - lateness_days * 86400]
+    changes = fold_monthly_counts(store, in_time, zone)
+    changes["meta"][MONTHLY]["watermark"] = max((mark for mark in marks if mark is not None), default=None)
+    return changes
+
+
+def closed_monthly_counts(store: TableStore, zone: str = "UTC") -> DataFrame:
+    """The monthly counts that no later rating can change."""
+    watermark = F.lit(store.meta(MONTHLY).get("watermark")).cast("long")
+    return store.read(MONTHLY).where(F.col("yearmonth") < year_month(watermark, zone))
+
+
 def _year_key(value) -> str:
     return "null" if value is None else str(value)
 

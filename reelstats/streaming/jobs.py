@@ -3,8 +3,7 @@
 Each function streams one input table (``<dir>/<name>.parquet``) through a Structured
 Streaming query into a fresh table store, runs until all available input is processed
 (``availableNow``), and returns the stored result. Ingestion writes through Spark's Parquet
-file sink; result streams fold micro-batches into the store (``streaming.folds``); the
-monthly count with allowed lateness keeps its windows in Spark's state store. The same
+file sink; result streams fold micro-batches into the store (``streaming.folds``). The same
 code runs continuously with a processing-time trigger on a folder that receives new files.
 The ``*_SQL`` constants state each final result in DuckDB SQL.
 """
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.functions.time import year_month
 from reelstats.plans import jobs as batch_jobs
 from reelstats.plans import reports, runs
 from reelstats.schemas import MOVIES, RATINGS, SCHEMAS, TAGS
@@ -211,60 +209,10 @@ STREAM_MOVIE_DOCUMENT_UPSERT_SQL = runs.MOVIE_DOCUMENT_UPSERT_SQL
 
 # -- watermarked monthly counts ---------------------------------------------------------
 
-def watermarked_daily_counts(
-    ratings: DataFrame, lateness: str = "7 days", future_slack_seconds: int = 86400
-) -> DataFrame:
-    """Streaming counts per movie and UTC day, closed once the event-time watermark
-    (latest rating time seen minus ``lateness``) passes the day's end.
-
-    Ratings that arrive for an already closed day are dropped by Spark's state handling
-    (Spark filters late rows with the watermark of the previous micro-batch, so a day can
-    receive a second, small closed count from rows that were one batch late; monthly sums
-    add both). Days are aligned to UTC midnight, so every day lies in exactly one calendar
-    month. Rows without a time cannot be placed and are left out, and so are rows stamped
-    later than the processing time plus ``future_slack_seconds``: one such time would move
-    the watermark past every real rating and close all days at once.
-    """
-    now = F.unix_seconds(F.current_timestamp())
-    timed = ratings.filter(
-        F.col("timestamp").isNotNull() & (F.col("timestamp") <= now + F.lit(future_slack_seconds))
-    ).withColumn("event_time", F.timestamp_seconds(F.col("timestamp")))
-    return (
-        timed.withWatermark("event_time", lateness)
-        .groupBy("mid", F.window("event_time", "1 day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("mid", F.unix_seconds(F.col("day.start")).alias("day_start"), "count")
-    )
-
-
-def monthly_from_daily(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("mid", year_month(F.col("day_start")).alias("yearmonth")).agg(
-        F.sum("count").cast("bigint").alias("count")
-    ).select("mid", "count", "yearmonth")
-
-
-def stream_monthly_counts_watermarked(
-    spark: SparkSession, tables_dir: str, lateness: str = "7 days"
-) -> DataFrame:
-    """Ratings per movie and UTC month over a stream, each day closed after ``lateness``
-    and later ratings dropped; returns counts from the closed days.
-
-    Closed days are written by Spark's Parquet file sink in append mode, which commits each
-    micro-batch's files exactly once through its own log.
-    """
+def stream_monthly_counts_watermarked(spark: SparkSession, tables_dir: str, lateness_days: int = 7) -> DataFrame:
+    """Ratings per movie and UTC month over a stream, each month closed ``lateness_days`` after
+    its end and later ratings for it dropped; returns the closed months."""
     store, checkpoint = _setup(spark, "monthly-watermarked")
-    sink = f"{store.root}/daily_counts"
-    daily = watermarked_daily_counts(_stream(spark, tables_dir, "ratings"), lateness)
-    query = (
-        daily.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(sink)
-    )
-    query.awaitTermination()
-    schema = T.StructType(
-        [T.StructField("mid", T.LongType()), T.StructField("day_start", T.LongType()),
-         T.StructField("count", T.LongType())]
-    )
-    return monthly_from_daily(spark.read.schema(schema).parquet(sink))
+    stream_fold(spark, _stream(spark, tables_dir, "ratings"), store, checkpoint, "monthly-watermarked",
+                lambda batch, _: folds.open_monthly_counts(store, batch, lateness_days))
+    return folds.closed_monthly_counts(store)

@@ -1,81 +1,54 @@
-"""The watermarked monthly stream against a step-by-step model of event-time watermarks.
-
-The watermark after each micro-batch is the latest rating time seen minus the allowed
-lateness. Spark drops a rating as late when its day ended at or before the watermark of
-the micro-batch before the current one (late-event filtering lags eviction by one batch);
-a day that ended at or before the final watermark is reported. Ratings stamped in the
-future are left out before the watermark sees them.
-"""
+"""Monthly counts with allowed lateness: whole months close, and open ones take late ratings."""
 
+import calendar
 import os
 import time
-from collections import defaultdict
-from datetime import datetime, timezone
-
-from pyspark.sql import functions as F
 
 from reelstats.schemas import RATINGS
-from reelstats.sources.read import read_table
-from reelstats.streaming import core
-from reelstats.streaming.jobs import monthly_from_daily, watermarked_daily_counts
+from reelstats.sources.store import TableStore
+from reelstats.streaming import folds, jobs
+from tests.compare import rows_of
+
+
+def _at(year, month, day):
+    return calendar.timegm((year, month, day, 12, 0, 0))
+
+
+def _fold(spark, store, times):
+    batch = spark.createDataFrame([(1, 7, 4.0, t) for t in times], RATINGS)
+    store.commit(**folds.open_monthly_counts(store, batch, lateness_days=7))
+
+
+def _counts(frame):
+    return {row.yearmonth: row["count"] for row in frame.collect()}
+
+
+def test_late_ratings_count_until_their_month_is_closed(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    _fold(spark, store, [_at(2018, 1, 3), _at(2018, 1, 21), None])
+    assert _counts(folds.closed_monthly_counts(store)) == {}
+    _fold(spark, store, [_at(2018, 1, 5), _at(2018, 2, 6)])  # January stays open until 7 February
+    _fold(spark, store, [_at(2018, 1, 6), _at(2018, 2, 20)])
+    assert _counts(folds.closed_monthly_counts(store)) == {201801: 4}
+    _fold(spark, store, [_at(2018, 1, 7), _at(2018, 2, 1)])  # the first is too late
+    _fold(spark, store, [_at(2018, 3, 9)])
+    assert _counts(folds.closed_monthly_counts(store)) == {201801: 4, 201802: 3}
 
-DAY = 86400
 
+def test_a_rating_from_the_future_is_kept_and_closes_nothing(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    ahead = int(time.time()) + 400 * 86400
+    _fold(spark, store, [_at(2018, 1, 3), ahead])
+    _fold(spark, store, [_at(2018, 1, 4)])
+    assert _counts(folds.closed_monthly_counts(store)) == {}
+    month = time.gmtime(ahead)
+    assert _counts(store.read(folds.MONTHLY)) == {201801: 2, month.tm_year * 100 + month.tm_mon: 1}
 
-def model(batches, lateness_seconds):
-    now = int(time.time())
-    batches = [[(m, t) for m, t in rows if t is None or t <= now + DAY] for rows in batches]
-    watermark = None
-    previous = None
-    kept = defaultdict(int)
-    for rows in batches:
-        for mid, ts in rows:
-            if ts is None:
-                continue
-            day_end = (ts // DAY + 1) * DAY
-            if previous is not None and day_end <= previous:
-                continue
-            kept[(mid, ts // DAY)] += 1
-        times = [ts for _, ts in rows if ts is not None]
-        previous = watermark
-        if times:
-            candidate = max(times) - lateness_seconds
-            watermark = candidate if watermark is None else max(watermark, candidate)
-    out = defaultdict(int)
-    for (mid, day), n in kept.items():
-        if (day + 1) * DAY <= watermark:
-            t = datetime.fromtimestamp(day * DAY, tz=timezone.utc)
-            out[(mid, t.year * 100 + t.month)] += n
-    return dict(out)
 
+def test_the_stream_reports_closed_months_in_full(spark, sf001):
+    from reelstats.plans.reports import rate_more_recently_movies
 
-def test_watermarked_counts_follow_the_model(spark, sf001, scratch_dir):
-    # sf0.01 holds a few ratings stamped in 2038, which must not close every day
-    ratings = read_table(spark, sf001, "ratings").withColumn("_pos", F.monotonically_increasing_id())
-    rows = [(r.mid, r.timestamp, r._pos) for r in ratings.select("mid", "timestamp", "_pos").collect()]
-    rows.sort(key=lambda r: r[2])
-    cut = [0, len(rows) // 4, len(rows) // 2, 3 * len(rows) // 4, len(rows)]
-    batches = [[(m, t) for m, t, _ in rows[cut[i]:cut[i + 1]]] for i in range(4)]
-    folder = os.path.join(scratch_dir, "incoming")
-    for i in range(4):
-        part = ratings.filter((F.col("_pos") >= rows[cut[i]][2]) & (F.col("_pos") <= rows[cut[i + 1] - 1][2]))
-        path = os.path.join(scratch_dir, f"part{i}")
-        part.drop("_pos").coalesce(1).write.parquet(path)
-        os.makedirs(folder, exist_ok=True)
-        for name in os.listdir(path):
-            if name.endswith(".parquet"):
-                target = os.path.join(folder, f"{i}-{name}")
-                os.link(os.path.join(path, name), target)
-                os.utime(target, (1_000_000 + i, 1_000_000 + i))
-    source = core.table_stream(spark, folder, RATINGS, max_files_per_trigger=1)
-    sink = os.path.join(scratch_dir, "daily")
-    query = (
-        watermarked_daily_counts(source, "30 days").writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", os.path.join(scratch_dir, "checkpoint"))
-        .trigger(availableNow=True).start(sink)
-    )
-    query.awaitTermination()
-    got = {(r.mid, r.yearmonth): r["count"] for r in monthly_from_daily(spark.read.parquet(sink)).collect()}
-    assert got == model(batches, 30 * DAY)
-    months = {ym for _, ym in got}
-    assert min(months) < 199801 and max(months) >= 201801
+    got = jobs.stream_monthly_counts_watermarked(spark, sf001)
+    last = max(row.yearmonth for row in got.collect())
+    assert last >= 201801
+    assert rows_of(got) == rows_of(rate_more_recently_movies(spark, sf001).where(f"yearmonth <= {last}"))
