@@ -2,9 +2,8 @@
 
 A copy is written in bucket folders: ``_bucket = pmod(xxhash64(key), buckets)``, one
 folder per bucket, rows sorted by key inside each file. A lookup computes the buckets of
-its ids, so Spark reads only those folders (partition pruning), and the key filter pushed
-into the Parquet scan skips row groups inside them. Large id sets are applied as a semi
-join on (bucket, key), where dynamic partition pruning limits the folders read.
+its ids, so Spark reads only those folders (partition pruning), and the key range pushed
+into the Parquet scan skips row groups inside them.
 
 Writing needs no sampling pass over the data. The shuffle is a rebalance on the bucket
 column: adaptive execution sizes the write tasks from the measured shuffle, merging small
@@ -23,8 +22,6 @@ from pyspark.sql import types as T
 from reelstats.sources.store import TableStore
 
 BUCKET = "_bucket"
-# Above this many ids a lookup joins with the id relation instead of a literal IN list.
-INLINE_IDS = 1000
 
 
 def clustered_copy_name(table: str, key: str) -> str:
@@ -87,17 +84,18 @@ def read_copy(store: TableStore, name: str) -> tuple[DataFrame, str, int]:
 
 def lookup(spark: SparkSession, store: TableStore, name: str, ids: Iterable[int] | DataFrame) -> DataFrame:
     """Rows of the copy whose key is in ``ids`` (a collection or a one-column relation),
-    without the bucket column."""
+    without the bucket column.
+
+    The ids' bucket numbers, of which there are at most as many as the copy has buckets, and
+    their smallest and largest value limit the scan; a semi join then picks the rows.
+    """
     copy, key, buckets = read_copy(store, name)
-    columns = [c for c in copy.columns if c != BUCKET]
-    if isinstance(ids, DataFrame):
-        wanted = ids.select(F.col(ids.columns[0]).cast(copy.schema[key].dataType).alias(key)).distinct()
-        wanted = wanted.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-        return copy.join(wanted, [BUCKET, key], "left_semi").select(*columns)
-    values = sorted({int(i) for i in ids})
-    if len(values) > INLINE_IDS:
-        schema = T.StructType([T.StructField(key, copy.schema[key].dataType)])
-        return lookup(spark, store, name, spark.createDataFrame([(v,) for v in values], schema))
-    wanted_buckets = [bucket_of(F.lit(v).cast(copy.schema[key].dataType), buckets) for v in values]
-    found = copy.filter(F.col(BUCKET).isin(wanted_buckets) & F.col(key).isin(values))
-    return found.select(*columns)
+    key_type = copy.schema[key].dataType
+    if not isinstance(ids, DataFrame):
+        schema = T.StructType([T.StructField(key, key_type)])
+        ids = spark.createDataFrame([(int(i),) for i in ids], schema)
+    wanted = ids.select(F.col(ids.columns[0]).cast(key_type).alias(key)).where(F.col(key).isNotNull())
+    folders, low, high = wanted.agg(F.collect_set(bucket_of(F.col(key), buckets)), F.min(key), F.max(key)).first()
+    in_range = F.col(key) == low if low == high else F.col(key).between(low, high)
+    near = copy.where(F.col(BUCKET).isin(sorted(folders)) & in_range)
+    return near.join(wanted, key, "left_semi").select(*[c for c in copy.columns if c != BUCKET])

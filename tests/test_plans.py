@@ -1,6 +1,8 @@
 """Physical plans: no nested-loop or Cartesian joins, no Python evaluation, group limits
 for top-k, pruned and pushed-down scans."""
 
+import re
+
 import pytest
 
 from reelstats.plans import reports, runs
@@ -63,8 +65,30 @@ def test_lookup_by_relation_prunes_buckets(spark, sf001, scratch_dir):
     from tests.compare import rows_of
 
     assert rows_of(found) == rows_of(expected)
-    many = [r.uid for r in ids.collect()] * 1 + list(range(10**6, 10**6 + 1500))
+    many = [r.uid for r in ids.collect()] * 2 + list(range(10**6, 10**6 + 1500))
     assert rows_of(lookup(spark, store, name, many)) == rows_of(expected)
+    assert lookup(spark, store, name, []).count() == 0
+
+
+def test_lookup_reads_only_the_folders_of_its_ids(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from reelstats.sources.lookup import bucket_of, lookup, publish_copy, stage_clustered_copy
+    from reelstats.sources.store import TableStore
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    rows = spark.range(20000).withColumnRenamed("id", "mid")
+    name, entry = stage_clustered_copy(store, "movies", rows, "mid", buckets=8)
+    publish_copy(store, name, entry)
+    in_two = rows.where(bucket_of(F.col("mid"), 8).isin(2, 5))
+    of_7 = rows.where("mid = 7").select(bucket_of(F.col("mid"), 8)).first()[0]
+    for ids, folders in (([7], [of_7]), ([row.mid for row in in_two.collect()], [2, 5])):
+        found = lookup(spark, store, name, ids)
+        assert found.count() == len(ids) and (len(ids) == 1 or len(ids) > 4000)
+        read = re.search(r"PartitionFilters: \[.*?_bucket#\d+ (?:= |IN \()([\d,]+)", plan_of(found)).group(1)
+        assert sorted(map(int, read.split(","))) == folders
 
 
 @pytest.mark.parametrize(
@@ -74,5 +98,8 @@ def test_distinct_counts_do_not_expand_rows(spark, sf001, name):
     assert "Expand" not in plan_of(getattr(reports, name)(spark, sf001))
 
 
-def test_validation_of_repeats_shuffles_once(spark, sf001):
-    assert plan_of(reports.repeated_ratings(spark, sf001)).count("Exchange hashpartitioning") == 1
+@pytest.mark.parametrize("name", ["repeated_ratings", "duplicate_movie_ids"])
+def test_repeats_are_combined_before_the_first_shuffle(spark, sf001, name):
+    """Copies of one row, however many, must not meet in one task as raw rows."""
+    before_shuffle = plan_of(getattr(reports, name)(spark, sf001)).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "partial_count(1)" in before_shuffle
