@@ -112,6 +112,26 @@ def _stage_parsed(store: TableStore, table: str, parsed: Parsed) -> tuple[str, D
     return rel, counts
 
 
+def ingest(store: TableStore, table: str, lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Parse raw lines into the stored ``table``, and malformed ones into the quarantine, in one pass.
+
+    In strict mode a malformed line fails the write, and nothing is published.
+    """
+    parse, schema = {
+        "movies": (parse_movie_lines, MOVIES),
+        "ratings": (parse_rating_lines, RATINGS),
+        "tags": (parse_tag_lines, TAGS),
+    }[table]
+    rel = store.stage(table, parse(lines, strict).both, partition_by=["status"])
+    store.commit(
+        replace={
+            table: ([f"{rel}/status={LOADED}"], schema),
+            REJECTED_LINES: ([f"{rel}/status=rejected"], REJECTS_SCHEMA),
+        }
+    )
+    return store.read(table)
+
+
 def stage_load(
     store: TableStore,
     movie_lines: DataFrame,

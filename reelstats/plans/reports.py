@@ -1,7 +1,7 @@
-"""Read-only results over a directory of input tables.
+"""Results over a directory of input tables.
 
 Each function takes a session and the directory holding ``movies``, ``ratings``, ``tags``
-and the raw line tables as ``<name>.parquet``, and returns a lazy DataFrame. The
+and the raw line tables as ``<name>.parquet``, and returns a lazy DataFrame; ingestion stores its rows first. The
 ``*_SQL`` constants state the same results in DuckDB SQL over views named after the input
 tables; the test suite compares each query with its statement.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.time import register_month_function
 from reelstats.operators import approx, genres, stats, tags, validation
+from reelstats.plans import jobs
 from reelstats.plans import sql_parts as q
 from reelstats.schemas import GENRE_LABELS, REFERENCE_GENRE_LABELS
 from reelstats.sources.lines import parse_movie_lines, parse_rating_lines, parse_tag_lines
@@ -419,9 +420,10 @@ def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFra
 
 # -- parsing --------------------------------------------------------------------------
 
-def ingest_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed movie rows parsed from raw '^'-delimited lines (malformed lines left out)."""
-    return parse_movie_lines(_t(spark, tables_dir, "movie_lines")).rows
+def ingest_movies(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed movie rows parsed from raw '^'-delimited lines and stored beside a quarantine of
+    malformed lines; with ``strict``, a malformed line is an error and nothing is stored."""
+    return jobs.ingest(jobs.new_store(spark, "ingest-movies"), "movies", _t(spark, tables_dir, "movie_lines"), strict)
 
 
 INGEST_MOVIES_SQL = f"""
@@ -430,9 +432,10 @@ FROM ({q.parsed_movie_lines()}) WHERE ok
 """
 
 
-def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rating rows parsed from raw comma-delimited lines."""
-    return parse_rating_lines(_t(spark, tables_dir, "rating_lines")).rows
+def ingest_ratings(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed rating rows parsed from raw comma-delimited lines and stored beside a quarantine of
+    malformed lines; with ``strict``, a malformed line is an error and nothing is stored."""
+    return jobs.ingest(jobs.new_store(spark, "ingest-ratings"), "ratings", _t(spark, tables_dir, "rating_lines"), strict)
 
 
 INGEST_RATINGS_SQL = f"""
@@ -440,9 +443,10 @@ SELECT uid, mid, score, "timestamp" FROM ({q.parsed_rating_lines()}) WHERE ok
 """
 
 
-def ingest_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed tag rows parsed from raw comma-delimited lines."""
-    return parse_tag_lines(_t(spark, tables_dir, "tag_lines")).rows
+def ingest_tags(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed tag rows parsed from raw comma-delimited lines and stored beside a quarantine of
+    malformed lines; with ``strict``, a malformed line is an error and nothing is stored."""
+    return jobs.ingest(jobs.new_store(spark, "ingest-tags"), "tags", _t(spark, tables_dir, "tag_lines"), strict)
 
 
 INGEST_TAGS_SQL = f"""

@@ -1,34 +1,25 @@
 """Where jobs keep stored tables.
 
-Stored tables live under a shared folder the whole cluster can reach. The folder is taken
-from the session: ``spark.reelstats.warehouse`` when set, else the session's checkpoint
-folder (``spark.checkpoint.dir`` or the one set on the SparkContext). Only when neither is
-set and the session runs in local mode, as in tests, a fresh local folder is created and
-also installed as the checkpoint folder; on a cluster a missing setting is an error, since
-a machine-local folder is not visible to the executors.
+Stored tables live under a folder that the whole cluster can reach. It is taken from the
+session: ``spark.reelstats.warehouse`` when set, else the session's checkpoint folder
+(``spark.checkpoint.dir`` or the one set on the SparkContext), else its warehouse folder
+(``spark.sql.warehouse.dir``), which always has a value.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.reelstats.warehouse", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir (or spark.reelstats.warehouse) to a folder shared by the cluster"
-            )
-        root = tempfile.mkdtemp(prefix="reelstats-")
-        spark.sparkContext.setCheckpointDir(root)
+    root = (
+        spark.conf.get("spark.reelstats.warehouse", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return root.rstrip("/")
 
 

@@ -1,8 +1,11 @@
 """Writing jobs and lookups equal their reference SQL evaluated by DuckDB."""
 
+import os
+
 import pytest
 
-from reelstats.plans import runs
+from reelstats.plans import jobs, runs
+from reelstats.sources.store import TableStore
 from tests.compare import assert_same
 
 PAIRS = [
@@ -29,3 +32,14 @@ def test_run_matches_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_run_matches_sql_on_odd_rows(spark, odd, fn, sql):
     assert_same(getattr(runs, fn)(spark, odd), odd, getattr(runs, sql))
+
+
+def test_ingestion_stores_malformed_lines_or_refuses_them(spark, scratch_dir):
+    # lines made up for the test; the second is malformed on purpose
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    lines = spark.createDataFrame([("1,7,4.5,1000",), ("1,7,good,1000",)], "value string")
+    assert [tuple(row) for row in jobs.ingest(store, "ratings", lines).collect()] == [(1, 7, 4.5, 1000)]
+    assert [row.line for row in store.read(jobs.REJECTED_LINES).collect()] == ["1,7,good,1000"]
+    with pytest.raises(Exception, match="malformed|good"):
+        jobs.ingest(store, "ratings", lines.union(lines), strict=True)
+    assert store.read("ratings").count() == 1
