@@ -1,24 +1,26 @@
 """Main text of web pages, by the template that pages of one host share.
 
-Pages of a host are filled into a template. An element of the template occurs in the same number
-in page after page, so elements with equal occurrence vectors over a host's pages form a class.
-Classes whose elements occur once a page are the frame of the template; classes that occur more
-often are nested in the frame's slots, as paragraphs are in an article. The slot with the
-host's article is then known for all its pages, and its text is taken from each.
-
-Elements are told apart by their path from the root, classes included. An occurrence vector is
-as long as the host has pages, so it is compared by a sum of hashes, one for each page and count.
+Pages of a host are filled into a template. What belongs to it, elements and texts alike, occurs on
+the same pages, so tokens with equal occurrence vectors over a host's pages form a class. A class
+that has elements is a part of the template, and its texts are menus, notices and the like. They
+are dropped, and all that pages hold between them is kept.
+
+Texts are told apart by the elements around them and by how often the page had them before;
+elements by those around them and their own class. Classes of outer elements do not count, since
+many sites put a page's number there. An occurrence vector is as long as the host has pages, so it
+is compared by the sum of the pages' hashes.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
@@ -62,43 +64,61 @@ ASIDE_NAME = re.compile(
 )
 # Names by which authors mark the article itself
 ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:main|articlebody|article-?body|post-?content|entry-?content)(?:$|[\s_-])", re.I)
+# An element of this name is a reader's comment, even if it is an <article>
+COMMENT_NAME = re.compile(r"(?:^|\s)comment(?:-?body)?(?:$|\s)", re.IGNORECASE)
+
+TEMPLATE_PAGES = 3  # fewer pages with the same text do not show a template
 
 
 @dataclasses.dataclass
 class Block:
-    """Text between two block elements; ``path`` is the innermost one around it."""
+    """Text between two block elements."""
 
-    path: tuple[str, ...]
+    token: int  # hash of the text, the elements around it and its number among equal ones
     text: str
     linked: int  # characters inside links
+    marked: bool  # inside an element that authors mark as the article
+
+
+def _digest(*parts: bytes) -> bytes:
+    return hashlib.blake2b(b"\t".join(parts), digest_size=8).digest()
+
 
+def _token(*parts: bytes) -> int:
+    return int.from_bytes(_digest(*parts), "big", signed=True)
 
-def read_blocks(source: str | None) -> tuple[list[Block], dict[tuple[str, ...], int]]:
-    """The text blocks of a page outside menus and the like, and how often each path occurs."""
-    blocks, counts = [], {}
+
+def read_blocks(source: str | None) -> tuple[list[Block], set[int]]:
+    """The text blocks of a page outside menus and the like, and the tokens of its block elements."""
+    blocks, elements = [], {_token(b"page")}
     tags: list[str] = []  # open elements
-    names: list[str] = []  # their steps in a path
-    hidden = links = linked = 0
+    places: list[bytes] = []  # for each, a hash of the block elements down to it
+    repeats: dict[tuple[bytes, str], int] = {}
+    hidden = links = linked = marked = 0
     hides: list[bool] = []
+    marks: list[bool] = []
     text: list[str] = []
 
     def flush() -> None:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
-            path = tuple(name for tag, name in zip(tags, names) if tag not in INLINE)
-            blocks.append(Block(path, words, linked))
+            place = places[-1] if places else b""
+            before = repeats[place, words] = repeats.get((place, words), -1) + 1
+            token = _token(b"text", place, str(before).encode(), words.encode("utf-8", "surrogatepass"))
+            blocks.append(Block(token, words, min(linked, len(words)), marked > 0))
         text.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal hidden, links
+        nonlocal hidden, links, marked
         if any(tag not in INLINE for tag in tags[depth:]):
             flush()
-        for tag, hiding in zip(tags[depth:], hides[depth:]):
+        for tag, hiding, marking in zip(tags[depth:], hides[depth:], marks[depth:]):
             hidden -= hiding
+            marked -= marking
             links -= tag == "a"
-        del tags[depth:], names[depth:], hides[depth:]
+        del tags[depth:], places[depth:], hides[depth:], marks[depth:]
 
     for match in _MARKUP.finditer(source or ""):
         tag = match[3]
@@ -129,71 +149,77 @@ def read_blocks(source: str | None) -> tuple[list[Block], dict[tuple[str, ...],
         found = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(match[4])}
         name = " ".join(found.values())
         article = tag in ("article", "main") or ARTICLE_NAME.search(name) is not None
-        hiding = tag in ASIDE or (not article and ASIDE_NAME.search(name) is not None)
+        hiding = (
+            tag in ASIDE
+            or COMMENT_NAME.search(name) is not None
+            or (not article and ASIDE_NAME.search(name) is not None)
+        )
+        outer = places[-1] if places else b""
         tags.append(tag)
-        names.append(f"{tag}.{found.get('class', '')}!" if article else f"{tag}.{found.get('class', '')}")
+        places.append(outer if tag in INLINE else _digest(outer, tag.encode()))
         hides.append(hiding)
+        marks.append(article)
         hidden += hiding
+        marked += article
         links += tag == "a"
         if tag not in INLINE and not hidden:
-            path = tuple(name for open_tag, name in zip(tags, names) if open_tag not in INLINE)
-            counts[path] = counts.get(path, 0) + 1
+            elements.add(_token(b"element", places[-1], found.get("class", "").encode("utf-8", "surrogatepass")))
     close(0)
     flush()
-    return blocks, counts
+    return blocks, elements
 
 
-def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for every page and path, with the text below it that is not in links."""
+def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for every page and token, with the characters outside links of the text and of the page."""
     for batch in batches:
         rows = []
         for page, host, source in zip(batch["page"], batch["host"], batch["html"]):
-            blocks, counts = read_blocks(source)
-            own = dict.fromkeys(counts, 0)
-            for block in blocks:
-                for end in range(1, len(block.path) + 1):
-                    if block.path[:end] in own:
-                        own[block.path[:end]] += len(block.text) - min(block.linked, len(block.text))
-            rows += [(page, host, "\t".join(path), count, own[path]) for path, count in counts.items()]
-        yield pd.DataFrame(rows, columns=["page", "host", "path", "count", "chars"])
-
-
-def article_slots(pages: DataFrame) -> DataFrame:
-    """Per host, its template's slots that can hold the article, best first: (host, slots).
-
-    ``pages`` has the columns page, host and html. A slot is a path of the template's frame: an
-    element that occurs once in each page that has it. Slots that authors mark as the article come
-    first, then the deepest ones that still hold most of the host's text.
+            blocks, elements = read_blocks(source)
+            if blocks:
+                own = [len(block.text) - block.linked for block in blocks]
+                rows += [(page, host, token, True, 0, sum(own)) for token in elements]
+                rows += [(page, host, block.token, False, chars, sum(own)) for block, chars in zip(blocks, own)]
+        yield pd.DataFrame(rows, columns=["page", "host", "token", "element", "chars", "page_chars"])
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """The texts of each page that belong to its host's template: (page, template), a list of tokens.
+
+    ``pages`` has the columns page and host, both hashes, and html. Pages without such texts have no
+    row. If pages share more text than they have of their own, links aside, they are copies of one
+    article rather than a template filled in several times, and the text is not the template's.
     """
-    elements = pages.mapInPandas(_elements, "page long, host string, path string, count int, chars long")
-    vector = F.sum(F.xxhash64("page", "count").cast("decimal(38,0)")).alias("vector")
-    template = elements.groupBy("host", "path").agg(
-        vector, F.count(F.lit(1)).alias("pages"), F.max("count").alias("most"), F.sum("chars").alias("chars")
+    tokens = pages.mapInPandas(
+        _tokens, "page long, host long, token long, element boolean, chars long, page_chars long"
     )
-    members = F.count(F.lit(1)).over(Window.partitionBy("host", "vector"))
-    all_chars = F.max("chars").over(Window.partitionBy("host"))
-    depth = F.size(F.split("path", "\t"))
-    frame = template.withColumns({"members": members, "all_chars": all_chars}).where(
-        "most = 1 AND (endswith(path, '!') OR chars >= 0.8 * all_chars)"
+    occurrences = tokens.groupBy("host", "token", "element").agg(
+        F.sum(F.col("page").cast("decimal(20,0)")).alias("vector"),
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("chars").alias("chars"),
+        F.sum("page_chars").alias("page_chars"),
     )
-    rank = F.struct(
-        (~F.col("path").endswith("!")).alias("unmarked"),
-        F.when(F.col("path").endswith("!"), depth).otherwise(-depth).alias("depth"),
-        (-F.col("pages")).alias("pages"),
-        (-F.col("members")).alias("members"),
-        "path",
+    # A class is no larger than a page, since each of its pages has all of it
+    template = (
+        occurrences.where(F.col("pages") >= TEMPLATE_PAGES)
+        .groupBy("host", "vector", "pages")
+        .agg(
+            F.bool_or("element").alias("framed"),
+            F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("texts"),
+            F.sum("chars").alias("shared"),
+            F.max("page_chars").alias("page_chars"),
+        )
+        .where("framed AND 2 * shared <= page_chars")
+        .select("host", F.explode("texts").alias("token"))
     )
-    return frame.groupBy("host").agg(F.sort_array(F.collect_set(rank)).alias("ranked")).select("host", "ranked.path")
+    found = tokens.where(~F.col("element")).select("page", "host", "token").join(template, ["host", "token"])
+    return found.groupBy("page").agg(F.collect_set("token").alias("template"))
 
 
-def main_text(source: str | None, slots: list[str]) -> str:
-    """The text of the first of ``slots`` that the page has, or of the page if it has none."""
-    blocks, counts = read_blocks(source)
-    for slot in slots:
-        path = tuple(slot.split("\t"))
-        if path in counts:
-            return " ".join(block.text for block in blocks if block.path[: len(path)] == path)
-    return " ".join(block.text for block in blocks)
+def main_text(source: str | None, template: Collection[int] = ()) -> str:
+    """The text that authors mark as the article, or all if none is marked, without that of ``template``."""
+    blocks, _ = read_blocks(source)
+    article = [block for block in blocks if block.marked] or blocks
+    return " ".join(block.text for block in article if block.token not in template)
 
 
 def extract_main_text(
@@ -202,27 +228,30 @@ def extract_main_text(
     """The article of every page: (id, url, text).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers'
-    comments are left out. Character references are decoded, white space within a block becomes
-    one space, and blocks are joined by one space in page order.
+    comments are left out: those named so, and texts that a host's template puts on its pages.
+    Character references are decoded, white space within a block becomes one space, and blocks are
+    joined by one space in page order.
 
     A null or empty page has an empty text. Pages without a host in their url are taken as one
     host's. Rows that repeat a page are extracted each. Other columns are ignored.
     """
+    host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(
-        F.col(id_col).alias("page"),
+        F.xxhash64(id_col, url_col, html_col).alias("page"),
+        F.xxhash64(host).alias("host"),
+        F.col(id_col).alias("id"),
         F.col(url_col).alias("url"),
-        F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
         F.col(html_col).alias("html"),
     )
-    with_slots = rows.join(article_slots(rows).withColumnRenamed("path", "slots"), "host", "left")
+    with_template = rows.join(template_texts(rows.select("page", "host", "html")), "page", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [
-                main_text(source, [] if slots is None else list(slots))
-                for source, slots in zip(batch["html"], batch["slots"])
+                main_text(source, () if template is None else set(template.tolist()))
+                for source, template in zip(batch["html"], batch["template"])
             ]
-            yield pd.DataFrame({"page": batch["page"], "url": batch["url"], "text": texts})
+            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
 
-    found = with_slots.select("page", "url", "html", "slots").mapInPandas(extract, "page long, url string, text string")
+    found = with_template.select("id", "url", "html", "template").mapInPandas(extract, "id long, url string, text string")
     return found.toDF(id_col, url_col, "text")

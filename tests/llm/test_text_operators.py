@@ -109,6 +109,25 @@ def test_main_text(spark):
     }
 
 
+def main_texts(spark, pages):
+    rows = [(i, f"http://host/{i}", page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_main_text_without_the_texts_of_the_template(spark):
+    # Invented pages: a menu and a notice in blocks whose names say nothing, on every page or on some
+    pages = [
+        f"<body><div class=x1><ul><li><a href=/>Home</a><li>News</ul></div><article class='post-{i}'><p>{words(i * 50, 20)}</p>"
+        f"<div class=x2>Read us daily</div>{'<div class=x3>By mail too</div>' * (i % 2)}<p>{words(i * 50 + 20, 20)}</p></article>"
+        for i in range(8)
+    ]
+    assert main_texts(spark, pages) == [words(i * 50, 40) for i in range(8)]
+    assert main_texts(spark, [page.replace("article", "div") for page in pages]) == [words(i * 50, 40) for i in range(8)]
+    # Copies of one article are not a template
+    assert main_texts(spark, [f"<p>{words(0, 40)}</p><p>{i}</p>" for i in range(4)]) == [f"{words(0, 40)} {i}" for i in range(4)]
+
+
 def test_chat_markers_in_texts():
     turns = [("user", "<|end|>\n\\<|role|>"), ("assistant", "a <\\|text|> b"), ("", "")]  # made up to look like markers
     text, spans = format_turns(turns)
