@@ -128,6 +128,13 @@ def test_main_text_without_the_texts_of_the_template(spark):
     assert main_texts(spark, [f"<p>{words(0, 40)}</p><p>{i}</p>" for i in range(4)]) == [f"{words(0, 40)} {i}" for i in range(4)]
 
 
+def test_main_text_in_several_sections(spark):
+    sections = "<body><div class=a><h1>Head {0}</h1></div><div class=b><p>{1}</p></div><div class=c><p>End {0}</p></div>"
+    pages = [sections.format(i, words(i * 90, 90)) for i in range(4)]
+    pages.append(f"<body><div class=b><p>Short</p></div><div class=c><p>{words(900, 30)}</p></div>")
+    assert main_texts(spark, pages) == [f"Head {i} {words(i * 90, 90)} End {i}" for i in range(4)] + [f"Short {words(900, 30)}"]
+
+
 def test_chat_markers_in_texts():
     turns = [("user", "<|end|>\n\\<|role|>"), ("assistant", "a <\\|text|> b"), ("", "")]  # made up to look like markers
     text, spans = format_turns(turns)
