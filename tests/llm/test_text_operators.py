@@ -13,7 +13,7 @@ from reelstats.llm.exact_duplicates import exact_duplicates
 from reelstats.llm.labelled import fold
 from reelstats.llm.languages import learn_languages, predict_languages
 from reelstats.llm.line_duplicates import drop_common_lines
-from reelstats.llm.main_text import extract_main_text
+from reelstats.llm.main_text import extract_main_text, template_texts
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.quality import learn_quality, score_quality
 from reelstats.llm.shingles import shingle_set
@@ -135,6 +135,13 @@ def test_main_text_in_several_sections(spark):
     assert main_texts(spark, pages) == [f"Head {i} {words(i * 90, 90)} End {i}" for i in range(4)] + [f"Short {words(900, 30)}"]
 
 
+def test_pages_carry_no_more_of_a_template_than_their_own_texts(spark):
+    article = "<article class='post-{0}'><p>{1}</p><div class=x2>Read us daily</div></article>"
+    rows = [(i, 1, article.format(i, words(i * 50, 20))) for i in range(60)]
+    found = template_texts(spark.createDataFrame(rows, "page long, host long, html string")).collect()
+    assert sorted((r.page, len(r.template)) for r in found) == [(i, 1) for i in range(60)]
+
+
 def test_chat_markers_in_texts():
     turns = [("user", "<|end|>\n\\<|role|>"), ("assistant", "a <\\|text|> b"), ("", "")]  # made up to look like markers
     text, spans = format_turns(turns)
