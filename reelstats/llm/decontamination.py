@@ -7,6 +7,8 @@ an item then lies whole in some window and makes up a quarter of it at least. Mi
 values are mergeable, so one pass over the document gives the windows of every partition. An
 item that shares a minimum with a window is a candidate, and is reported when the document
 holds enough of its shingles.
+
+Items with fewer words than a shingle are looked up among the document's runs of as many words.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.shingles import distinct, factors, shingle_hashes, shingle_set, word_hashes
+from reelstats.llm.shingles import distinct, factors, shingle_hashes, word_hashes
 
 MINIMA = 32  # a whole item is a third of its window or more: two in a million share no minimum
 SHINGLES_AT_ONCE = 2_000_000  # of items, held by every worker: some 16 MB
@@ -29,23 +31,43 @@ _SEEN = 1 << 18  # places of a table that rules out most minima at once
 
 
 class ItemIndex:
-    """Shingle sets of items and their minima, by size partition."""
+    """Shingle sets of items and their minima, by size partition; items shorter than a shingle by length."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+    def __init__(self, ids: list[int], sets: list[np.ndarray], lengths: list[int], words: int):
         self.ids, self.sets = ids, sets
+        length = np.array(lengths, dtype=np.int64)  # words of an item's shingles
+        self.short = {}
+        for n in np.unique(length[length < words]).tolist():
+            items = np.flatnonzero(length == n)
+            values = np.concatenate([sets[i] for i in items])
+            order = np.argsort(values, kind="stable")
+            self.short[n] = (values[order], items[order])
         level = np.array([int(np.log2(len(x))) for x in sets], dtype=np.int64)
         self.levels = {}
-        for k in np.unique(level).tolist():
-            items = np.flatnonzero(level == k)
+        for k in np.unique(level[length >= words]).tolist():
+            items = np.flatnonzero((level == k) & (length >= words))
             values = np.concatenate([_block_minima(sets[i], len(sets[i]))[0] for i in items])
             order = np.argsort(values, kind="stable")
             seen = np.zeros(_SEEN, dtype=bool)
             seen[values & np.uint32(_SEEN - 1)] = True
             self.levels[k] = (seen, values[order], np.repeat(items, MINIMA)[order])
 
+    def short_items(self, hashes: np.ndarray) -> list[int]:
+        """Items shorter than a shingle that are a run of the words with these ``hashes``."""
+        found = []
+        for length, (values, items) in self.short.items():
+            if len(hashes) >= length:
+                runs = distinct(shingle_hashes(hashes, length))
+                low, high = np.searchsorted(values, runs, "left"), np.searchsorted(values, runs, "right")
+                held = low < high
+                found += [item for a, b in zip(low[held], high[held]) for item in items[a:b].tolist()]
+        return found
+
     def candidates(self, shingles: np.ndarray) -> np.ndarray:
         """Items that share a minimum with a window of ``shingles`` (in text order)."""
         found = []
+        if not self.levels:
+            return np.array([], dtype=np.int64)
         first = min(self.levels)
         blocks = _block_minima(shingles, 1 << first)
         for k in range(first, max(self.levels) + 1):
@@ -83,9 +105,11 @@ def _search(batches: Iterator[pd.DataFrame], index: ItemIndex, words: int, perce
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc"], batch["text"]):
-            shingles = shingle_hashes(word_hashes(text), words)
-            if len(shingles) == 0:
+            hashes = word_hashes(text)
+            rows += [(doc, index.ids[item], 1, 1) for item in index.short_items(hashes)]
+            if len(hashes) < words:
                 continue
+            shingles = shingle_hashes(hashes, words)
             candidates = index.candidates(shingles)
             if len(candidates):
                 own = distinct(shingles)
@@ -113,21 +137,22 @@ def benchmark_matches(
     ``n_shingles`` distinct shingles of ``words`` words, ``n_shared`` being those it holds.
 
     Documents are read as often as the items fill ``SHINGLES_AT_ONCE``; they are never moved.
-    An item of fewer words is found only in a document that consists of those words. Null or
-    blank texts find nothing and are not found. Rows that repeat a document are searched each;
+    An item of fewer words is one shingle, found in a document that has those words in a row. Null
+    or blank texts find nothing and are not found. Rows that repeat a document are searched each;
     items equal in id and text count once. Ids are integers and may be null; other columns are
     ignored.
     """
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [word_hashes(text) for text in batch["text"]]
+            sets = [distinct(shingle_hashes(x, words)).tobytes() for x in hashes]
+            yield pd.DataFrame({"item": batch["item"], "shingles": sets, "length": [min(len(x), words) for x in hashes]})
+
     sets = (
         items.select(F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
         .distinct()
-        .mapInPandas(
-            lambda batches: (
-                pd.DataFrame({"item": b["item"], "shingles": [shingle_set(t, words).tobytes() for t in b["text"]]})
-                for b in batches
-            ),
-            "item long, shingles binary",
-        )
+        .mapInPandas(shingles, "item long, shingles binary, length int")
         .where(F.length("shingles") > 0)
     )
     total = sets.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0))).first()[0] // 8
@@ -138,7 +163,8 @@ def benchmark_matches(
     for k in range(rounds):
         part = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(rounds)) == k).collect()
         if part:
-            index = ItemIndex([row["item"] for row in part], [np.frombuffer(row["shingles"], np.uint64) for row in part])
+            sets_of_part = [np.frombuffer(row["shingles"], np.uint64) for row in part]
+            index = ItemIndex([row["item"] for row in part], sets_of_part, [row["length"] for row in part], words)
             held = docs.sparkSession.sparkContext.broadcast(index)
             matches = rows.mapInPandas(lambda batches, held=held: _search(batches, held.value, words, percent), schema)
             found = found.union(matches)

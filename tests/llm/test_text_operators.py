@@ -77,6 +77,14 @@ def test_benchmark_items_in_long_documents(spark):
     assert benchmark_matches(docs(spark, [long]), items.limit(0)).count() == 0
 
 
+def test_benchmark_items_shorter_than_a_shingle(spark):
+    items = [(1, "a b"), (2, "A  B"), (3, "w7"), (4, "b a"), (5, words(40, 4)), (6, " ")]
+    texts = [f"{words(0, 30)} a b {words(30, 30)} a b", "a b", "a", "a-b w70", f"{words(40, 3)} x w43", None]
+    short = spark.createDataFrame(items, "item_id long, text string")
+    found = [(r.doc_id, r.item_id, r.n_shared, r.n_shingles) for r in benchmark_matches(docs(spark, texts), short).collect()]
+    assert sorted(found) == [(0, 1, 1, 1), (0, 2, 1, 1), (0, 3, 1, 1), (0, 5, 1, 1), (1, 1, 1, 1), (1, 2, 1, 1)]
+
+
 def test_shingle_sets_ignore_case_and_spacing():
     assert (shingle_set("A b\tC d", 3) == shingle_set(" a B  c D\n", 3)).all()
     assert len(shingle_set("a b", 3)) == 1 and len(shingle_set(None, 3)) == 0
