@@ -24,7 +24,7 @@ NGRAMS = (2, 3, 4)  # in bytes; the space before a word counts as its first, the
 EXCERPT = 600  # characters of a labelled text that are learned from
 SPAN = 12  # words between switches in the texts that the model learns from
 LENGTH = 48  # words of each of these texts
-EPOCHS = 3
+EPOCHS = 6
 STEP = 0.3
 AT_ONCE = 2_000_000  # bytes of text scored together
 
@@ -164,7 +164,7 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, id_col: str, text_col: str, language_col: str, limit: int = 4_000
+    labelled: DataFrame, id_col: str, text_col: str, language_col: str, limit: int = 6_000
 ) -> LanguageModel | None:
     """A model learned from excerpts of about ``limit`` labelled texts, picked by a hash of their id.
 
