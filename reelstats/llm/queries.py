@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.chat import format_branches, read_turns, unescape
 from reelstats.llm.decontamination import benchmark_matches
 from reelstats.llm.exact_duplicates import exact_duplicates
+from reelstats.llm.hard_negatives import hard_negatives
 from reelstats.llm.labelled import fold
 from reelstats.llm.languages import learn_languages, predict_languages
 from reelstats.llm.line_duplicates import drop_common_lines
@@ -23,7 +24,10 @@ from reelstats.llm.main_text import extract_main_text
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.quality import learn_quality, score_quality
 from reelstats.llm.subwords import Vocabulary, decode, encode
+from reelstats.llm.token_counts import BytePairs, count_tokens
 from reelstats.llm.toxicity import learn_toxicity, score_toxicity
+from reelstats.llm.vectors import is_usable
+from reelstats.llm.whitening import identity_error, learn_whitening, squared_deviation, whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -177,3 +181,45 @@ def subwords_with_digest(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def document_subwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded as subwords and decoded again."""
     return subwords_with_digest(_table(spark, tables_dir, "documents"), subword_vocabulary())
+
+
+def anchor_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding among all embeddings, scored in steps of 1/256.
+
+    Every seventh label is moved on by one, as wrong labels are what negatives have to stand out from.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    embeddings = _table(spark, tables_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rows = embeddings.select("vec_id", moved.alias("label"), steps.alias("steps"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0, "vec_id", "label", "steps")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
+    """The length of every document in bytes and tokens, and whether it exceeds ``limit`` tokens."""
+    vocabulary = BytePairs.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counts = count_tokens(_table(spark, tables_dir, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, most: int = 32) -> DataFrame:
+    """Every usable embedding on each of the first ``most`` whitened components, one row for each.
+
+    Entries are taken in steps of 1/64 from an offset, as stored by integer quantisation.
+    """
+    embeddings = _table(spark, tables_dir, "embeddings").where(is_usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = embeddings.select("vec_id", steps.alias("vector"))
+    model = learn_whitening(vectors, most=most)
+    whitened = whiten(vectors, model)
+    explained = F.array(*[F.lit(float(share)) for share in model.variances / (model.total_variance or 1.0)])
+    rows = whitened.select("vec_id", squared_deviation(F.col("vector"), model).alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).cast("double").alias("explained"),
+        F.lit(identity_error(whitened, model.count)).alias("identity_error"),
+    )
