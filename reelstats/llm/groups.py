@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SALTS = 64  # as many as a long has bits
+SALTS = 64
 
 
 def with_group_totals(
@@ -33,20 +33,6 @@ def with_group_totals(
     return spread.join(combined, [*keys, "_part"]).drop("_part")
 
 
-def with_plain_totals(members: DataFrame, keys: list[str], spread_by: str, totals: dict[str, Column]) -> DataFrame:
-    """As ``with_group_totals``, for aggregates that Spark combines by itself before it shuffles.
-
-    Counts, sums and extremes are such, distinct counts are not. The totals are joined back once for
-    each part of a group that has rows, which takes one exchange less.
-    """
-    part = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
-    spread = members.withColumn("_part", part)
-    parts_used = F.bit_or(F.expr("shiftleft(1L, _part)")).alias("_parts")  # one bit a part
-    summed = spread.groupBy(*keys).agg(parts_used, *[total.alias(name) for name, total in totals.items()])
-    each_part = F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.bit_get("_parts", n) == 1))
-    return spread.join(summed.withColumn("_part", each_part).drop("_parts"), [*keys, "_part"]).drop("_part")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the session share: the one in ``spark.checkpoint.dir``, or
     where that is unset, as in a local trial, one below the session's warehouse folder."""

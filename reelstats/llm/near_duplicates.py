@@ -7,9 +7,9 @@ in many registers, so documents that agree in all registers of some band are com
 1. Documents with equal sets are one class, spoken for by the smallest id.
 2. In every bucket (band and its registers), all members are checked against the smallest one.
    That alone joins up a large group of near copies, at one comparison a member.
-3. In buckets not joined up that way, sketches are compared member by member, in blocks spread
-   over the cluster. Members whose sketches allow a link form groups, and within a group full sets
-   are compared, again in blocks, so that links which bypass the smallest member are found.
+3. Members not linked to the smallest one are compared with all others of their bucket, in cells
+   of two blocks spread over the cluster: sketches first, then the full sets of those members whose
+   sketches allow a link. So links that bypass the smallest member are found as well.
 4. Links, all confirmed on full shingle sets, are followed to connected components.
 
 Pairs are only looked at inside a task. What a task returns is a spanning forest of the links it
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
-from reelstats.llm.groups import cut_lineage, with_plain_totals
+from reelstats.llm.groups import cut_lineage
 from reelstats.llm.shingles import factors, mix, shingle_set
 
 REGISTERS = 128
@@ -149,16 +149,19 @@ class _Forest:
         self.parent[self.root(a)] = self.root(b)
 
 
-def _possible_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Members that may be linked, joined up by as few pairs as that takes."""
+def _possible_members(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Members of cells that may be linked to another one there.
+
+    Two members that agree in an earlier band meet there, and need not meet here again.
+    """
     for rows in _whole_groups(batches):
-        ids, forest, links = rows["id"].to_list(), _Forest(), []
+        bands = np.stack(rows["bands"].to_list())
+        band = (bands == rows["bucket"].to_numpy()[:, None]).argmax(axis=1)
+        may_be = np.zeros(len(rows), dtype=bool)
         for left, right in _open_pairs(rows, percent):
-            for i, j in zip(left.tolist(), right.tolist()):
-                if forest.root(ids[i]) != forest.root(ids[j]):
-                    forest.join(ids[i], ids[j])
-                    links.append((ids[i], ids[j]))
-        yield pd.DataFrame(links, columns=["a", "b"])
+            first = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+            may_be[left[first]] = may_be[right[first]] = True
+        yield rows.loc[may_be, ["cell", "id", "joined", "block", "mixed"]]
 
 
 def _links_in_cells(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -183,20 +186,32 @@ def _confirm(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _in_cells(members: DataFrame, details: DataFrame) -> DataFrame:
-    """Members of groups dealt into cells, one for each pair of blocks of their group.
+def _deal(members: DataFrame) -> DataFrame:
+    """Members (bucket, hub, id, joined) dealt into cells of two blocks of their bucket.
 
-    ``details`` of each id join it last, so that only narrow rows are regrouped before.
+    The hub has been compared with everyone, and members linked to it need not be compared among
+    themselves. So a cell has strays, which are not linked to the hub, on one side at least, and a
+    single stray meets each block of a large bucket once.
     """
-    sized = with_plain_totals(members, ["group"], "id", {"size": F.count(F.lit(1))})
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = sized.withColumn("block", own).withColumn("other", other)
-    cell = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
-    mixed = F.col("block") != F.col("other")
-    cells = dealt.select("id", "joined", "block", cell.alias("cell"), mixed.alias("mixed"))
-    return cells.join(details, "id").repartition("cell").sortWithinPartitions("cell")
+    others = members.where("id <> hub").withColumn("stray", F.col("joined") != F.col("hub"))
+    counts = others.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.count_if("stray").alias("strays"))
+    sized = others.join(counts.where("size > 1 AND strays > 0"), "bucket")
+    whole = F.col("size") <= BLOCK
+    of_strays = F.when(whole, 1).otherwise(F.ceil(F.col("strays") / BLOCK)).cast("int")
+    of_linked = F.when(whole, 0).otherwise(F.ceil((F.col("size") - F.col("strays")) / BLOCK)).cast("int")
+    among_strays = F.pmod(F.xxhash64("id"), of_strays).cast("int")
+    among_linked = of_strays + F.pmod(F.xxhash64("id"), F.greatest(of_linked, F.lit(1))).cast("int")
+    block = F.when(F.col("stray") | whole, among_strays).otherwise(among_linked)
+    met = F.when(F.col("stray"), of_strays + of_linked).otherwise(of_strays)
+    dealt = sized.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.select(
+        cell.alias("cell"), "bucket", "id", "joined", "block", (F.col("block") != F.col("other")).alias("mixed")
+    )
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell")
 
 
 def near_duplicates(
@@ -215,9 +230,8 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(rows.mapInPandas(lambda batches: _sketches(batches, words), _SKETCH))
     usable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = cut_lineage(
-        with_plain_totals(usable.select("id", "set_key"), ["set_key"], "id", {"speaker": F.min("id")})
-    )
+    equal = usable.select("id", "set_key")
+    classes = cut_lineage(equal.join(equal.groupBy("set_key").agg(F.min("id").alias("speaker")), "set_key"))
     speakers = cut_lineage(usable.join(classes.where("id = speaker"), ["id", "set_key"], "left_semi"))
 
     buckets = speakers.select("id", F.explode("bands").alias("bucket"))
@@ -242,20 +256,14 @@ def near_duplicates(
     )
 
     at_hub = hub_links.select(F.col("a").alias("hub"), F.col("b").alias("id"), F.lit(True).alias("linked"))
-    joined = members.join(at_hub, ["hub", "id"], "left").select(
-        F.col("bucket").alias("group"), "id", F.when(F.col("linked"), F.col("hub")).otherwise(F.col("id")).alias("joined")
-    )
-    ends = {"low": F.min("joined"), "high": F.max("joined")}
-    unfinished = with_plain_totals(joined, ["group"], "id", ends).where("low < high").drop("low", "high")
-    known = speakers.select("id", "n_shingles", "registers")
-
-    possible = _in_cells(unfinished, known).mapInPandas(
-        lambda batches: _possible_links(batches, percent), "a long, b long"
-    )
-    alike = connected_components(possible).select(
-        F.col("component").alias("group"), F.col("node").alias("id"), F.col("node").alias("joined")
+    joined = F.when(F.col("linked"), F.col("hub")).otherwise(F.col("id"))
+    known = speakers.select("id", "n_shingles", "registers", "bands")
+    cells = _deal(members.join(at_hub, ["hub", "id"], "left").withColumn("joined", joined))
+    possible = _by_cell(cells.join(known, "id")).mapInPandas(
+        lambda batches: _possible_members(batches, percent),
+        "cell long, id long, joined long, block int, mixed boolean",
     )
-    more_links = _in_cells(alike, known.join(sets, "id")).mapInPandas(
+    more_links = _by_cell(possible.join(known.drop("bands").join(sets, "id"), "id")).mapInPandas(
         lambda batches: _links_in_cells(batches, percent), "a long, b long"
     )
     copies = classes.where("id <> speaker").select("id", "speaker")
