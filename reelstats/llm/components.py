@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelstats.llm.groups import cut_lineage
-
-
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Edges (a, b) with the least ``b`` of their ``a``.
-
-    Minima are reduced before they are shuffled, and the join back may split a node with very many
-    neighbours over several tasks.
-    """
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+from reelstats.llm.groups import cut_lineage, with_plain_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,16 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round hangs the larger neighbours of each node on its smallest one, then does the same
     among smaller neighbours, so that chains shorten until each node hangs on its component's
-    smallest. The number of rounds grows with the logarithm of the longest chain. Loops and repeated links do no harm; without
-    links the result is empty.
+    smallest. The number of rounds grows with the logarithm of the longest chain. Loops and repeated
+    links do no harm; without links the result is empty.
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = cut_lineage(ordered.distinct())
+    least = {"least": F.min("b")}
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        small = _with_least(large)
+        larger = with_plain_totals(both, "a", least).where("b > a")
+        large = larger.select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+        small = with_plain_totals(large, "a", least)
         hung = small.select("a", F.col("least").alias("b")).union(
             small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         )

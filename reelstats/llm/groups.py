@@ -33,6 +33,18 @@ def with_group_totals(
     return spread.join(combined, [*keys, "_part"]).drop("_part")
 
 
+def with_plain_totals(members: DataFrame, key: str, totals: dict[str, Column]) -> DataFrame:
+    """As ``with_group_totals``, for aggregates that Spark combines by itself before it shuffles.
+
+    Counts, sums and extremes are such, distinct counts are not. The key is joined as a structure, for
+    which Spark shuffles the totals once more: it splits a very frequent key over several tasks only
+    where both sides of a join come straight from a shuffle. Rows without a key are left out.
+    """
+    summed = members.groupBy(F.col(key).alias("_key")).agg(*[total.alias(name) for name, total in totals.items()])
+    same = F.struct(F.col(key).alias("key")) == F.struct(F.col("_key").alias("key"))
+    return members.where(F.col(key).isNotNull()).join(summed, same).drop("_key")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the session share: the one in ``spark.checkpoint.dir``, or
     where that is unset, as in a local trial, one below the session's warehouse folder."""

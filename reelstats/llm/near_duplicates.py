@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
-from reelstats.llm.groups import cut_lineage
+from reelstats.llm.groups import cut_lineage, with_plain_totals
 from reelstats.llm.shingles import factors, mix, shingle_set
 
 REGISTERS = 128
@@ -194,8 +194,8 @@ def _deal(members: DataFrame) -> DataFrame:
     single stray meets each block of a large bucket once.
     """
     others = members.where("id <> hub").withColumn("stray", F.col("joined") != F.col("hub"))
-    counts = others.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.count_if("stray").alias("strays"))
-    sized = others.join(counts.where("size > 1 AND strays > 0"), "bucket")
+    counts = {"size": F.count(F.lit(1)), "strays": F.count_if("stray")}
+    sized = with_plain_totals(others, "bucket", counts).where("size > 1 AND strays > 0")
     whole = F.col("size") <= BLOCK
     of_strays = F.when(whole, 1).otherwise(F.ceil(F.col("strays") / BLOCK)).cast("int")
     of_linked = F.when(whole, 0).otherwise(F.ceil((F.col("size") - F.col("strays")) / BLOCK)).cast("int")
@@ -230,8 +230,7 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(rows.mapInPandas(lambda batches: _sketches(batches, words), _SKETCH))
     usable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    equal = usable.select("id", "set_key")
-    classes = cut_lineage(equal.join(equal.groupBy("set_key").agg(F.min("id").alias("speaker")), "set_key"))
+    classes = cut_lineage(with_plain_totals(usable.select("id", "set_key"), "set_key", {"speaker": F.min("id")}))
     speakers = cut_lineage(usable.join(classes.where("id = speaker"), ["id", "set_key"], "left_semi"))
 
     buckets = speakers.select("id", F.explode("bands").alias("bucket"))
