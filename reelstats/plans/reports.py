@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.time import register_month_function
-from reelstats.operators import approx, genres, stats, tags, validation
+from reelstats.operators import approx, genres, history, people, stats, tags, validation
 from reelstats.plans import jobs
 from reelstats.plans import sql_parts as q
-from reelstats.schemas import GENRE_LABELS, REFERENCE_GENRE_LABELS
+from reelstats.schemas import GENRE_LABELS, MOVIE_TEXT_COLUMNS, REFERENCE_GENRE_LABELS
 from reelstats.sources.lines import parse_movie_lines, parse_rating_lines, parse_tag_lines
 from reelstats.sources.read import read_table
 
@@ -473,3 +473,54 @@ SELECT 'tags', value FROM ({q.parsed_tag_lines()}) WHERE NOT ok
 """
 
 
+# -- history and people ---------------------------------------------------------------
+
+def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each movie document had through keyed changes, what replaced it, and which
+    columns it changed."""
+    return history.document_versions(_t(spark, tables_dir, "movie_updates"), MOVIE_TEXT_COLUMNS)
+
+
+_TEXT_COLUMNS = ", ".join(f'"{c}"' for c in MOVIE_TEXT_COLUMNS)
+_CHANGED = ", ".join(f"""CASE WHEN lag("{c}") OVER w IS DISTINCT FROM "{c}" THEN '{c}' END""" for c in MOVIE_TEXT_COLUMNS)
+
+DOCUMENT_HISTORY_SQL = f"""
+WITH changes AS (SELECT DISTINCT ON (seq) * FROM movie_updates WHERE mid IS NOT NULL)
+SELECT mid, CAST(row_number() OVER w AS INTEGER) AS version, seq, lead(seq) OVER w AS next_seq, changed_at,
+       CASE WHEN row_number() OVER w > 1 THEN list_filter([{_CHANGED}], lambda c: c IS NOT NULL) END AS changed,
+       {_TEXT_COLUMNS}
+FROM changes WINDOW w AS (PARTITION BY mid ORDER BY seq)
+"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who gave their first rating in a month, how many rated in each later month."""
+    return history.user_retention(_t(spark, tables_dir, "ratings"))
+
+
+USER_RETENTION_SQL = f"""
+WITH months AS (
+    SELECT DISTINCT uid, {q.year_month_utc()} AS month FROM ratings WHERE "timestamp" IS NOT NULL),
+seen AS (SELECT uid, month, min(month) OVER (PARTITION BY uid) AS cohort FROM months)
+SELECT cohort, CAST((month // 100 - cohort // 100) * 12 + month % 100 - cohort % 100 AS INTEGER) AS months_later,
+       count(*) AS users
+FROM seen GROUP BY ALL
+"""
+
+
+def people_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor and per director: movies in the catalogue, their ratings and mean score."""
+    return people.people_stats(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "ratings"))
+
+
+PEOPLE_STATS_SQL = """
+WITH people AS (
+    SELECT DISTINCT role, person, mid FROM (
+        SELECT 'actor' AS role, unnest(string_split(actors, '|')) AS person, mid FROM movies
+        UNION ALL
+        SELECT 'director', unnest(string_split(directors, '|')), mid FROM movies)
+    WHERE person <> '')
+SELECT role, person, count(DISTINCT people.mid) AS movies, count(ratings.mid) AS ratings, avg(score) AS avg
+FROM people LEFT JOIN ratings ON people.mid = ratings.mid
+GROUP BY role, person
+"""

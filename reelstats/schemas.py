@@ -49,6 +49,8 @@ MOVIE_UPDATES = T.StructType(
     + list(MOVIES.fields)
 )
 
+RATING_FEED = T.StructType(list(RATINGS.fields) + [T.StructField("received_at", T.TimestampType())])
+
 LINES = T.StructType([T.StructField("value", T.StringType())])
 
 SCHEMAS = {
@@ -56,6 +58,7 @@ SCHEMAS = {
     "ratings": RATINGS,
     "tags": TAGS,
     "movie_updates": MOVIE_UPDATES,
+    "rating_feed": RATING_FEED,
     "movie_lines": LINES,
     "rating_lines": LINES,
     "tag_lines": LINES,

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "movies", "ratings", "tags", "movie_lines", "rating_lines", "tag_lines", "movie_updates",
-    "documents", "conversations",
+    "rating_feed", "documents", "conversations",
 )
 
 
