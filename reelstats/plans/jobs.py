@@ -72,8 +72,8 @@ class Staged:
             {**self.meta, **other.meta},
         )
 
-    def commit(self, store: TableStore, batches: Mapping[str, str] | None = None) -> int:
-        return store.commit(replace=self.replace, append=self.append, batches=batches, meta=self.meta)
+    def commit(self, store: TableStore, batches: Mapping[str, str] | None = None, since: int | None = None) -> int:
+        return store.commit(replace=self.replace, append=self.append, batches=batches, meta=self.meta, since=since)
 
 
 def concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
@@ -166,7 +166,7 @@ def stage_load(
 
 
 def stage_lookup_copies(store: TableStore, loaded: Staged) -> Staged:
-    """Write the key-clustered lookup copies of staged movies, ratings and tags."""
+    """Write the key-clustered lookup copies of those of movies, ratings and tags that are staged."""
     staged = Staged()
 
     def copy(table: str, key: str, split_by: str):
@@ -174,7 +174,7 @@ def stage_lookup_copies(store: TableStore, loaded: Staged) -> Staged:
         return stage_clustered_copy(store, table, store.read_staged(rels, schema), key, split_by)
 
     copies = concurrently(
-        {f"{t}/{k}": (lambda t=t, k=k, b=b: copy(t, k, b)) for t, k, b in LOOKUP_COPIES}
+        {f"{t}/{k}": (lambda t=t, k=k, b=b: copy(t, k, b)) for t, k, b in LOOKUP_COPIES if t in loaded.replace}
     )
     for name, (rels, copy_schema, facts) in copies.values():
         staged.replace[name] = (rels, copy_schema)
@@ -234,15 +234,26 @@ def stage_statistics(
 ) -> Staged:
     """Write the four statistics tables without publishing them.
 
-    Ratings are scanned and shuffled once, into per-(movie, month) partial sums; that
-    written table is itself the monthly-count result (read through its declared columns).
-    Per-movie totals are summed from it, written once, and shared by the count, average
+    Ratings are scanned and shuffled once, into per-(movie, month) partial sums.
+    """
+    return stage_statistics_of_parts(store, movies, movie_month_parts(bind(ratings, RATINGS), zone), labels, k)
+
+
+def stage_statistics_of_parts(
+    store: TableStore,
+    movies: DataFrame,
+    month_parts: DataFrame,
+    labels: Sequence[str] = GENRE_LABELS,
+    k: int = 10,
+) -> Staged:
+    """Write the four statistics tables from partial sums per movie and month.
+
+    The written sums are themselves the monthly-count result (read through its declared columns).
+    Per-movie totals are summed from them, written once, and shared by the count, average
     and leaderboard results.
     """
-    movies = bind(movies, MOVIES)
-    ratings = bind(ratings, RATINGS)
     spark = store.spark
-    parts_rel = store.stage("rate_more_recently_movies", movie_month_parts(ratings, zone))
+    parts_rel = store.stage("rate_more_recently_movies", month_parts)
     parts = spark.read.parquet(store.absolute(parts_rel))
     per_movie = parts.groupBy("mid").agg(
         F.sum("count").cast("bigint").alias("cnt"),
@@ -254,7 +265,7 @@ def stage_statistics(
     averages = totals.select("mid", "avg")
     top = genres.nest_leaderboard(
         genres.rank_genre_matches(
-            genres.labelled_scores(movies, averages, labels), k
+            genres.labelled_scores(bind(movies, MOVIES), averages, labels), k
         )
     )
     staged = Staged()
@@ -332,16 +343,24 @@ def apply_movie_changes(
 ) -> DataFrame:
     """Apply a batch of keyed movie changes to the stored documents: per mid the change
     with the greatest ``seq`` replaces the document whole; changes without a mid are
-    quarantined. Applying the same batch again changes nothing."""
+    quarantined. Applying the same batch again changes nothing.
+
+    Documents published with a tag summary keep one: that of the stored tags, or where tags are not
+    stored, the one they had."""
+    since = store.version()
     valid, rejected = upsert.split_null_keys(changes, "mid")
     current = store.read(name)
-    updated = upsert.upsert(current, valid, "mid", "seq")
+    updated = upsert.upsert(current.select(*MOVIES.names), valid, "mid", "seq")
+    if "tags" in current.columns:
+        summaries = tags.movie_tag_summary(store.read("tags")) if store.exists("tags") else current.select("mid", "tags")
+        updated = updated.join(summaries, "mid", "left")
     rel = store.stage(name, updated)
     rejects = rejected.select(F.lit("movie_updates").alias("input"), F.to_json(F.struct("*")).alias("line"))
     rej_rel = store.stage(REJECTED_CHANGES, rejects)
     store.commit(
         replace={name: ([rel], updated.schema)},
         append={REJECTED_CHANGES: ([rej_rel], REJECTS_SCHEMA)},
+        since=since,
     )
     return store.read(name)
 
@@ -377,6 +396,7 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
     The batch is parsed and reduced to one row per movie; only those movies' totals change.
     The batch id is recorded in the same commit, so folding it again changes nothing.
     """
+    since = store.version()
     if batch_id not in store.applied_batches(MOVIE_TOTALS):
         parsed = parse_rating_lines(rating_lines)
         written = concurrently(
@@ -402,6 +422,7 @@ def fold_rating_batch(store: TableStore, rating_lines: DataFrame, batch_id: str)
             replace={MOVIE_TOTALS: ([rel], merged.schema)},
             append={REJECTED_LINES: ([rej_rel], REJECTS_SCHEMA)},
             batches={MOVIE_TOTALS: batch_id},
+            since=since,
         )
     return movie_totals_view(store)
 

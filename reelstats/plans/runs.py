@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.plans import jobs
+from reelstats.plans import jobs, portable, upkeep
 from reelstats.plans import sql_parts as q
-from reelstats.schemas import MOVIE_COLUMNS
+from reelstats.plans.workspace import new_store_root
+from reelstats.schemas import GENRE_LABELS, MOVIE_COLUMNS
+from reelstats.sources.connectors import write_sink
 from reelstats.sources.lookup import clustered_copy_name, lookup, publish_copy, stage_clustered_copy
 from reelstats.sources.read import read_table, table_path
+from reelstats.sources.store import TableStore
 
 _MOVIE_COLS = ", ".join('"describe"' if c == "describe" else c for c in MOVIE_COLUMNS)
 
@@ -152,6 +155,86 @@ SELECT {_MOVIE_COLS} FROM winners
 """
 
 
+def portable_statistics_job(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
+    """Export ratings and movies in a format, compute the statistics from there and publish them in
+    the same format; returns every published figure."""
+    folder = new_store_root(spark, "portable")
+    source = portable.Place(fmt, path=folder + "/source/{table}")
+    for table in ("ratings", "movies"):
+        write_sink(_t(spark, tables_dir, table), **source.of(table))
+    return portable.publish_statistics(spark, source, portable.Place(fmt, path=folder + "/published/{table}"))
+
+
+PORTABLE_STATISTICS_JOB_SQL = f"""
+WITH months AS (SELECT mid, score, {q.year_month_utc()} AS yearmonth FROM ratings)
+SELECT 'rate_more_movies' AS result, mid, CAST(NULL AS INTEGER) AS yearmonth, CAST(NULL AS VARCHAR) AS genres,
+       CAST(NULL AS INTEGER) AS rank, CAST(count(*) AS DOUBLE) AS value
+FROM ratings GROUP BY mid
+UNION ALL SELECT 'rate_more_recently_movies', mid, yearmonth, NULL, NULL, count(*) FROM months GROUP BY mid, yearmonth
+UNION ALL SELECT 'average_movies', mid, NULL, NULL, NULL, avg(score) FROM ratings GROUP BY mid
+UNION ALL SELECT 'genres_top_movies', rid, NULL, genres, rank, score FROM ({q.leaderboard_sql(GENRE_LABELS)})
+"""
+
+
+# -- upkeep ---------------------------------------------------------------------------
+
+def _stored(spark: SparkSession, tables_dir: str, name: str) -> TableStore:
+    """A store that holds movies, ratings and tags, their lookup copies, documents and statistics."""
+    store = jobs.new_store(spark, name)
+    store.replace_all({table: _t(spark, tables_dir, table) for table in ("movies", "ratings", "tags")})
+    stored = jobs.Staged({table: (entry, store.read(table).schema) for table, entry in store.folders().items()})
+    jobs.stage_lookup_copies(store, stored).commit(store)
+    jobs.publish_movie_documents(store, store.read("movies"), store.read("tags"))
+    jobs.refresh_statistics(store, store.read("movies"), store.read("ratings"))
+    return store
+
+
+def daily_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply a delivery of movie changes, rating lines and tag lines to the stored tables; returns
+    (mid, cnt, avg, tags) of every movie, from the updated documents and statistics."""
+    store = _stored(spark, tables_dir, "daily-update")
+    delivery = [_t(spark, tables_dir, name) for name in ("movie_updates", "rating_lines", "tag_lines")]
+    return upkeep.daily_update(store, *delivery, delivery="first")
+
+
+_TAG_SUMMARIES = """
+SELECT mid, string_agg(tag, '|' ORDER BY tag) AS tags
+FROM (SELECT DISTINCT mid, tag FROM {tags} WHERE tag IS NOT NULL) GROUP BY mid
+"""
+
+DAILY_UPDATE_JOB_SQL = f"""
+WITH all_ratings AS (
+  SELECT mid, score FROM ratings UNION ALL SELECT mid, score FROM ({q.parsed_rating_lines()}) WHERE ok),
+all_tags AS (SELECT mid, tag FROM tags UNION ALL SELECT mid, tag FROM ({q.parsed_tag_lines()}) WHERE ok)
+SELECT mid, coalesce(cnt, 0) AS cnt, avg, tags
+FROM (SELECT mid FROM movies UNION SELECT mid FROM movie_updates WHERE mid IS NOT NULL)
+LEFT JOIN (SELECT mid, count(*) AS cnt, avg(score) AS avg FROM all_ratings GROUP BY mid) USING (mid)
+LEFT JOIN ({_TAG_SUMMARIES.format(tags='all_tags')}) USING (mid)
+"""
+
+
+def forget_users_job(spark: SparkSession, tables_dir: str, uids: DataFrame | None = None) -> DataFrame:
+    """Erase users (by default those whose uid is divisible by 10) from every stored table, lookup copy
+    and result; returns what was removed and what is left for each movie."""
+    store = _stored(spark, tables_dir, "forget-users")
+    if uids is None:
+        raters = store.read("ratings").select("uid").union(store.read("tags").select("uid"))
+        uids = raters.where("uid % 10 = 0").distinct()
+    return upkeep.forget_users(store, uids)[0]
+
+
+FORGET_USERS_JOB_SQL = f"""
+WITH left_ratings AS (SELECT * FROM ratings WHERE uid % 10 <> 0), left_tags AS (SELECT * FROM tags WHERE uid % 10 <> 0)
+SELECT mid, coalesce(ratings_removed, 0) AS ratings_removed, coalesce(tags_removed, 0) AS tags_removed,
+       coalesce(cnt, 0) AS cnt, avg, tags
+FROM (SELECT mid FROM ratings UNION SELECT mid FROM tags)
+LEFT JOIN (SELECT mid, count(*) AS ratings_removed FROM ratings WHERE uid % 10 = 0 GROUP BY mid) USING (mid)
+LEFT JOIN (SELECT mid, count(*) AS tags_removed FROM tags WHERE uid % 10 = 0 GROUP BY mid) USING (mid)
+LEFT JOIN (SELECT mid, count(*) AS cnt, avg(score) AS avg FROM left_ratings GROUP BY mid) USING (mid)
+LEFT JOIN ({_TAG_SUMMARIES.format(tags='left_tags')}) USING (mid)
+"""
+
+
 # -- lookups --------------------------------------------------------------------------
 
 def _lookup(spark: SparkSession, tables_dir: str, table: str, key: str, split_by: str, ids) -> DataFrame:

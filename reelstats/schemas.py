@@ -93,7 +93,7 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
     out = []
     for field in schema.fields:
         col = df[field.name]
-        if df.schema[field.name].dataType != field.dataType:
+        if df.schema[field.name].dataType.simpleString() != field.dataType.simpleString():  # whatever may be null
             if not _castable(df.schema[field.name].dataType, field.dataType):
                 raise TypeError(
                     f"column {field.name} of type {df.schema[field.name].dataType.simpleString()}"
