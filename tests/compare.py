@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import duckdb
 
@@ -29,6 +30,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 9)
+    if isinstance(v, datetime):
+        return v.timestamp()  # with or without a time zone
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in v.items())
     if hasattr(v, "asDict"):

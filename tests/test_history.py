@@ -12,8 +12,7 @@ from tests.compare import assert_same, duck, rows_of
 def test_document_history(spark, tables, request):
     folder = request.getfixturevalue(tables)
     found = reports.document_history(spark, folder)
-    sql = f"SELECT * REPLACE (epoch_us(changed_at) AS changed_at) FROM ({reports.DOCUMENT_HISTORY_SQL})"
-    assert_same(found.withColumn("changed_at", F.unix_micros("changed_at")), folder, sql)
+    assert_same(found, folder, reports.DOCUMENT_HISTORY_SQL)
 
     current = found.where("next_seq IS NULL")
     written = runs.movie_document_upsert(spark, folder).join(current.select("mid"), "mid", "left_semi")
