@@ -1,14 +1,17 @@
 """Main text of web pages, by the template that pages of one host share.
 
-Pages of a host are filled into a template. What belongs to it, elements and texts alike, occurs on
-the same pages, so tokens with equal occurrence vectors over a host's pages form a class. A class
-that has elements is a part of the template, and its texts are menus, notices and the like. They
-are dropped, and all that pages hold between them is kept.
-
-Texts are told apart by the elements around them and by how often the page had them before;
-elements by those around them and their own class. Classes of outer elements do not count, since
-many sites put a page's number there. An occurrence vector is as long as the host has pages, so it
-is compared by the sum of the pages' hashes.
+A page is read as slots, the elements that hold text, and as the texts in them. Both are tokens. Those
+with equal occurrence vectors over a host's pages form a class, and a class that has slots is a part of
+the host's template: its texts are the same wherever its slots are. A token names the elements around
+it, so classes nest as elements do, and its number among equal ones, which keeps their order.
+
+The slots are then chosen by what the host's pages hold there. The one with most text of its own, links
+aside, is the article, with all inside it. Other slots belong to it if they hold headings or paragraphs
+that change from page to page. What lists of links, boxes of loose text and texts of the template hold
+is left out. Names that authors give to elements decide alone only where a host has too few pages;
+elsewhere they can only take a menu or a comment out of what has been chosen.
+
+An occurrence vector is as long as the host has pages, so it is compared by the sum of the pages' hashes.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import dataclasses
 import hashlib
 import html
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,10 +53,13 @@ CLOSED_BY = {
     "dd": frozenset(["dt", "dd"]),
     "option": frozenset(["option"]),
 }
+# Elements whose text is no text of the page
+UNREAD = frozenset("head title form button select textarea menu dialog object canvas audio video".split())
 # Elements that hold no part of an article
-ASIDE = frozenset(
-    "head title nav header footer aside form button select textarea menu dialog object canvas audio video".split()
-)
+ASIDE = frozenset("nav header footer aside".split())
+# Elements of running text, which belong to the slot around them
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that mark menus, notices, adverts, forms and readers' comments
 ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|footer|side-?bar|"
@@ -67,159 +73,205 @@ ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:main|articlebody|article-?body|post-?
 # An element of this name is a reader's comment, even if it is an <article>
 COMMENT_NAME = re.compile(r"(?:^|\s)comment(?:-?body)?(?:$|\s)", re.IGNORECASE)
 
-TEMPLATE_PAGES = 3  # fewer pages with the same text do not show a template
+TEMPLATE_PAGES = 3  # fewer pages with the same token do not show a template
 
 
 @dataclasses.dataclass
 class Block:
     """Text between two block elements."""
 
-    token: int  # hash of the text, the elements around it and its number among equal ones
     text: str
     linked: int  # characters inside links
+    token: int  # hash of the text, its slot and its number among equal ones
+    slot: int  # hash of the elements around the text and whether it is running text
+    places: list[int]  # hashes of the elements around it, from the outermost
+    running: bool  # in a paragraph, heading or list
+    heading: bool
     marked: bool  # inside an element that authors mark as the article
+    aside: bool  # inside one that they mark as something else
+
 
+@dataclasses.dataclass
+class _Element:
+    """An open element."""
 
-def _digest(*parts: bytes) -> bytes:
-    return hashlib.blake2b(b"\t".join(parts), digest_size=8).digest()
+    tag: str
+    place: int
+    unread: bool
+    marked: bool
+    aside: bool
+    children: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
-def _token(*parts: bytes) -> int:
-    return int.from_bytes(_digest(*parts), "big", signed=True)
+def _token(*parts: object) -> int:
+    data = "\t".join(map(str, parts)).encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
-def read_blocks(source: str | None) -> tuple[list[Block], set[int]]:
-    """The text blocks of a page outside menus and the like, and the tokens of its block elements."""
-    blocks, elements = [], {_token(b"page")}
-    tags: list[str] = []  # open elements
-    places: list[bytes] = []  # for each, a hash of the block elements down to it
-    repeats: dict[tuple[bytes, str], int] = {}
-    hidden = links = linked = marked = 0
-    hides: list[bool] = []
-    marks: list[bool] = []
+def read_blocks(source: str | None) -> list[Block]:
+    """The text blocks of a page."""
+    blocks: list[Block] = []
+    opened = [_Element("", 0, False, False, False)]
+    repeats: dict[int, int] = {}
     text: list[str] = []
+    linked = 0
 
     def flush() -> None:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
-            place = places[-1] if places else b""
-            before = repeats[place, words] = repeats.get((place, words), -1) + 1
-            token = _token(b"text", place, str(before).encode(), words.encode("utf-8", "surrogatepass"))
-            blocks.append(Block(token, words, min(linked, len(words)), marked > 0))
+            outer = [element for element in opened if element.tag not in INLINE]
+            running = outer[-1].tag in RUNNING
+            places = list(dict.fromkeys(element.place for element in outer))
+            slot = _token("slot", places[-1], running)
+            token = _token("text", slot, words)
+            repeats[token] = repeats.get(token, 0) + 1
+            blocks.append(
+                Block(
+                    words,
+                    min(linked, len(words)),
+                    _token(token, repeats[token]),
+                    slot,
+                    places,
+                    running,
+                    any(element.tag in HEADINGS for element in outer),
+                    any(element.marked for element in outer),
+                    any(element.aside for element in outer),
+                )
+            )
         text.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal hidden, links, marked
-        if any(tag not in INLINE for tag in tags[depth:]):
+        if any(element.tag not in INLINE for element in opened[depth:]):
             flush()
-        for tag, hiding, marking in zip(tags[depth:], hides[depth:], marks[depth:]):
-            hidden -= hiding
-            marked -= marking
-            links -= tag == "a"
-        del tags[depth:], places[depth:], hides[depth:], marks[depth:]
+        del opened[depth:]
 
     for match in _MARKUP.finditer(source or ""):
         tag = match[3]
         if tag is None:
             piece = match[0]
-            if not hidden and not (piece[0] == "<" and len(piece) > 1 and piece[1] in "!?sStTnNiI"):
+            if not opened[-1].unread and not (piece[0] == "<" and len(piece) > 1 and piece[1] in "!?sStTnNiI"):
                 words = html.unescape(piece)
                 text.append(words)
-                linked += len(words) if links else 0
+                linked += len(words) if any(element.tag == "a" for element in opened) else 0
             continue
         tag = tag.lower()
         if match[2]:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i].tag == tag), 0)
+            if depth:
+                close(depth)
             continue
         if tag == "br":
             text.append(" ")
         if tag in VOID:
             continue
-        for depth in range(len(tags) - 1, -1, -1):
-            if tag in CLOSED_BY.get(tags[depth], ()):
+        for depth in range(len(opened) - 1, 0, -1):
+            if tag in CLOSED_BY.get(opened[depth].tag, ()):
                 close(depth)
                 break
-            if tags[depth] not in INLINE and tags[depth] not in CLOSED_BY:
+            if opened[depth].tag not in INLINE and opened[depth].tag not in CLOSED_BY:
                 break
         if tag not in INLINE:
             flush()
         found = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(match[4])}
         name = " ".join(found.values())
-        article = tag in ("article", "main") or ARTICLE_NAME.search(name) is not None
-        hiding = (
-            tag in ASIDE
-            or COMMENT_NAME.search(name) is not None
-            or (not article and ASIDE_NAME.search(name) is not None)
+        marked = tag in ("article", "main") or ARTICLE_NAME.search(name) is not None
+        aside = (
+            tag in ASIDE or COMMENT_NAME.search(name) is not None or (not marked and ASIDE_NAME.search(name) is not None)
         )
-        outer = places[-1] if places else b""
-        tags.append(tag)
-        places.append(outer if tag in INLINE else _digest(outer, tag.encode()))
-        hides.append(hiding)
-        marks.append(article)
-        hidden += hiding
-        marked += article
-        links += tag == "a"
-        if tag not in INLINE and not hidden:
-            elements.add(_token(b"element", places[-1], found.get("class", "").encode("utf-8", "surrogatepass")))
-    close(0)
+        outer = opened[-1]
+        place = outer.place
+        if tag not in INLINE and tag not in RUNNING and tag not in ("html", "body"):
+            # Many sites put a page's number into a class
+            label = tag + " " + re.sub(r"\d+", "", found.get("class", ""))
+            outer.children[label] = outer.children.get(label, 0) + 1
+            place = _token("place", place, label, outer.children[label])
+        opened.append(_Element(tag, place, outer.unread or tag in UNREAD or (aside and tag in INLINE), marked, aside))
+    close(1)
     flush()
-    return blocks, elements
+    return blocks
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for every page and token, with the characters outside links of the text and of the page."""
+    """A row for every page and token; those of slots have the characters outside and inside links."""
     for batch in batches:
         rows = []
         for page, host, source in zip(batch["page"], batch["host"], batch["html"]):
-            blocks, elements = read_blocks(source)
-            if blocks:
-                own = [len(block.text) - block.linked for block in blocks]
-                rows += [(page, host, token, True, 0, sum(own)) for token in elements]
-                rows += [(page, host, block.token, False, chars, sum(own)) for block, chars in zip(blocks, own)]
-        yield pd.DataFrame(rows, columns=["page", "host", "token", "element", "chars", "page_chars"])
-
-
-def template_texts(pages: DataFrame) -> DataFrame:
-    """The texts of each page that belong to its host's template: (page, template), a list of tokens.
-
-    ``pages`` has the columns page and host, both hashes, and html. Pages without such texts have no
-    row. If pages share more text than they have of their own, links aside, they are copies of one
-    article rather than a template filled in several times, and the text is not the template's.
+            slots: dict[int, list[int]] = {}
+            for block in read_blocks(source):
+                sizes = slots.setdefault(block.slot, [0, 0])
+                sizes[0] += len(block.text) - block.linked
+                sizes[1] += block.linked
+                rows.append((page, host, block.token, False, 0, 0))
+            rows += [(page, host, slot, True, own, linked) for slot, (own, linked) in slots.items()]
+        yield pd.DataFrame(rows, columns=["page", "host", "token", "slot", "own", "linked"])
+
+
+def page_templates(pages: DataFrame) -> DataFrame:
+    """What each page has of its host's template: (page, template), a list of tokens.
+
+    ``pages`` has the columns page and host, both hashes, and html. A token has its hash, whether it is
+    a slot or a text, and for slots the mean characters outside and inside links over the host's pages.
+    Pages without any such token have no row.
     """
-    tokens = pages.mapInPandas(
-        _tokens, "page long, host long, token long, element boolean, chars long, page_chars long"
-    )
-    occurrences = tokens.groupBy("host", "token", "element").agg(
+    tokens = pages.mapInPandas(_tokens, "page long, host long, token long, slot boolean, own long, linked long")
+    occurrences = tokens.groupBy("host", "token", "slot").agg(
         F.sum(F.col("page").cast("decimal(20,0)")).alias("vector"),
         F.count(F.lit(1)).alias("pages"),
-        F.sum("chars").alias("chars"),
-        F.sum("page_chars").alias("page_chars"),
+        F.avg("own").alias("own"),
+        F.avg("linked").alias("linked"),
     )
     # A class is no larger than a page, since each of its pages has all of it
     template = (
         occurrences.where(F.col("pages") >= TEMPLATE_PAGES)
         .groupBy("host", "vector", "pages")
-        .agg(
-            F.bool_or("element").alias("framed"),
-            F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("texts"),
-            F.sum("chars").alias("shared"),
-            F.max("page_chars").alias("page_chars"),
-        )
-        .where("framed AND 2 * shared <= page_chars")
-        .select("host", F.explode("texts").alias("token"))
+        .agg(F.bool_or("slot").alias("framed"), F.collect_list(F.struct("token", "slot", "own", "linked")).alias("tokens"))
+        .where("framed")
+        .select("host", F.inline("tokens"))
     )
-    found = tokens.where(~F.col("element")).select("page", "host", "token").join(template, ["host", "token"])
-    return found.groupBy("page").agg(F.collect_set("token").alias("template"))
-
-
-def main_text(source: str | None, template: Collection[int] = ()) -> str:
-    """The text that authors mark as the article, or all if none is marked, without that of ``template``."""
-    blocks, _ = read_blocks(source)
-    article = [block for block in blocks if block.marked] or blocks
-    return " ".join(block.text for block in article if block.token not in template)
+    found = tokens.select("page", "host", "token").join(template, ["host", "token"])
+    return found.groupBy("page").agg(F.collect_set(F.struct("token", "slot", "own", "linked")).alias("template"))
+
+
+def choose_blocks(blocks: list[Block], template: Iterable[tuple[int, bool, float, float]]) -> list[Block]:
+    """The blocks in those slots of the template that hold the article."""
+    slots: dict[int, tuple[float, float]] = {}
+    fixed: set[int] = set()
+    for token, slot, own, linked in template:
+        if slot:
+            slots[token] = (own, linked)
+        else:
+            fixed.add(token)
+    held = {block.slot: block for block in blocks if block.slot in slots}
+    if not held:
+        return blocks
+    repeated = dict.fromkeys(held, 0)
+    for block in blocks:
+        if block.token in fixed and block.slot in held:
+            repeated[block.slot] += len(block.text) - block.linked
+    main = max(held, key=lambda slot: (slots[slot][0] - repeated[slot], slots[slot][0]))
+    around = held[main].places
+    # Paragraphs may be boxes of their own, side by side in the article
+    article = around[-1] if held[main].running or len(around) < 3 else around[-2]
+    inside = [article in block.places for block in blocks]
+    # Pages that share most of their article are copies of it, not a template filled in several times
+    size = sum(len(block.text) for block, within in zip(blocks, inside) if within)
+    copies = 2 * sum(len(block.text) for block, within in zip(blocks, inside) if within and block.token in fixed) > size
+
+    def belongs(block: Block, within: bool) -> bool:
+        own, linked = slots.get(block.slot, (1, 0))
+        if within and (copies or block.heading):
+            return True
+        return block.token not in fixed and own >= linked and (within or block.running)
+
+    return [block for block, within in zip(blocks, inside) if belongs(block, within)]
+
+
+def main_text(source: str | None, template: Iterable[tuple[int, bool, float, float]] = ()) -> str:
+    """The text of the article: what ``template`` leaves of the page, less what authors mark as something else."""
+    blocks = [block for block in choose_blocks(read_blocks(source), template) if not block.aside]
+    return " ".join(block.text for block in [block for block in blocks if block.marked] or blocks)
 
 
 def extract_main_text(
@@ -228,7 +280,7 @@ def extract_main_text(
     """The article of every page: (id, url, text).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers'
-    comments are left out: those named so, and texts that a host's template puts on its pages.
+    comments are left out, by the template of the page's host and by their names.
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space in page order.
 
@@ -243,12 +295,12 @@ def extract_main_text(
         F.col(url_col).alias("url"),
         F.col(html_col).alias("html"),
     )
-    with_template = rows.join(template_texts(rows.select("page", "host", "html")), "page", "left")
+    with_template = rows.join(page_templates(rows.select("page", "host", "html")), "page", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [
-                main_text(source, () if template is None else set(template.tolist()))
+                main_text(source, () if template is None else [tuple(token.values()) for token in template])
                 for source, template in zip(batch["html"], batch["template"])
             ]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})

@@ -13,7 +13,7 @@ from reelstats.llm.exact_duplicates import exact_duplicates
 from reelstats.llm.labelled import fold
 from reelstats.llm.languages import learn_languages, predict_languages
 from reelstats.llm.line_duplicates import drop_common_lines
-from reelstats.llm.main_text import extract_main_text, template_texts
+from reelstats.llm.main_text import extract_main_text, page_templates
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.quality import learn_quality, score_quality
 from reelstats.llm.shingles import shingle_set
@@ -146,8 +146,21 @@ def test_main_text_in_several_sections(spark):
 def test_pages_carry_no_more_of_a_template_than_their_own_texts(spark):
     article = "<article class='post-{0}'><p>{1}</p><div class=x2>Read us daily</div></article>"
     rows = [(i, 1, article.format(i, words(i * 50, 20))) for i in range(60)]
-    found = template_texts(spark.createDataFrame(rows, "page long, host long, html string")).collect()
-    assert sorted((r.page, len(r.template)) for r in found) == [(i, 1) for i in range(60)]
+    found = page_templates(spark.createDataFrame(rows, "page long, host long, html string")).collect()
+    # the slots of the article and of the box, and the text of the box
+    assert sorted((r.page, len(r.template)) for r in found) == [(i, 3) for i in range(60)]
+
+
+def test_main_text_without_telling_names(spark):
+    # Invented pages of plain boxes: links that differ from page to page, an advert on most, an article and a footer
+    pages = [
+        f"<body><div><ul><li><a href=/>{words(i, 3)}</a><li><a href=/>{words(i * 2, 2)}</a></ul></div>"
+        f"{f'<div class=c>{words(i * 3, 9)}</div>' * (i % 4 > 0)}"
+        f"<div><h1>Head {i}</h1><h2>Summary</h2><p>{words(i * 50, 40)}</p><p>End</p></div><div>&copy; host {words(i * 7, 8)}</div>"
+        for i in range(1, 12)
+    ]
+    expected = [f"Head {i} Summary {words(i * 50, 40)}" for i in range(1, 12)]
+    assert main_texts(spark, pages) == expected
 
 
 def test_chat_markers_in_texts():
