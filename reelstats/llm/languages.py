@@ -28,11 +28,16 @@ EPOCHS = 6
 STEP = 0.3
 AT_ONCE = 2_000_000  # bytes of text scored together
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERLIKE = re.compile(r"[^\W\d_]")  # with signs such as ½ and Ⅷ
 UNKNOWN = "und"
 _POSITION = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a character of Unicode's category L."""
+    return any(match[0].isalpha() for match in _LETTERLIKE.finditer(text or ""))
+
+
 def _places(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """N-gram places by byte and n-gram length, word starts, lexicon places and words by text."""
     data = [b" " + " ".join(text.lower().split()).encode() for text in texts]
@@ -97,7 +102,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language with most words of each text, and its share of them."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        lettered = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+        lettered = [i for i, text in enumerate(texts) if has_letter(text)]
         lettered.sort(key=lambda i: len(texts[i]))
         while lettered:
             part, size = [], 0

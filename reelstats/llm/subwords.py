@@ -14,7 +14,7 @@ import dataclasses
 import functools
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -27,21 +27,25 @@ from reelstats.llm.groups import cut_lineage
 
 SPACE = "▁"  # how pieces write a space; the character itself, in a text, becomes bytes
 CHUNK = 50_000  # characters; longer texts are encoded in chunks
+CHUNKS_AT_ONCE = 100  # that a worker hands on together
 NEVER = -(2**60)
+PRECISION = 1_000_000  # steps of a unigram model's scores
+UNKNOWN_PENALTY = 10  # by which such a model puts unknown characters below its rarest piece
 MEMO = 150_000  # words whose pieces a worker remembers
 
 
 @dataclasses.dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their ids and scores, the ids of single bytes, and the longest piece's length.
+    """Pieces with their ids and scores, ids and scores of single bytes, and the longest piece's length.
 
-    Pieces are scored as words of their rank are expected to occur, by Zipf's law, in whole
-    thousandths, so that sums do not depend on their order.
+    A unigram model gives pieces their own scores. One that only ranks them, as byte-pair encoding
+    does, has them scored as words of their rank are expected to occur, by Zipf's law. Scores are whole
+    numbers, so that sums do not depend on their order.
     """
 
     pieces: dict[str, tuple[int, int]]
     byte_ids: tuple[int, ...]
-    byte_score: int
+    byte_scores: tuple[int, ...]
     longest: int
 
     @classmethod
@@ -51,15 +55,21 @@ class Vocabulary:
             i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
         ]
         plain.sort(key=lambda i: (-model.get_score(i), i))
-        total = math.log(sum(1 / (rank + 3) for rank in range(len(plain))))
-        pieces = {
-            model.id_to_piece(i): (i, -round(1000 * (math.log(rank + 3) + total))) for rank, i in enumerate(plain)
-        }
+        own = {i: model.get_score(i) for i in plain}
+        if all(score.is_integer() for score in own.values()):
+            total = math.log(sum(1 / (rank + 3) for rank in range(len(plain))))
+            scores = [-round(1000 * (math.log(rank + 3) + total)) for rank in range(len(plain) + 1)]
+            byte_scores = [scores[-1]] * 256
+        else:
+            scores = [round(PRECISION * own[i]) for i in plain]
+            # A character outside the vocabulary counts once, at its first byte
+            unknown = round(PRECISION * (min(own.values()) - UNKNOWN_PENALTY))
+            byte_scores = [0 if 0x80 <= byte < 0xC0 else unknown for byte in range(256)]
         return cls(
-            pieces,
+            {model.id_to_piece(i): (i, score) for i, score in zip(plain, scores)},
             tuple(model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)),
-            -round(1000 * (math.log(len(plain) + 3) + total)),
-            max(map(len, pieces)),
+            tuple(byte_scores),
+            max(len(model.id_to_piece(i)) for i in plain),
         )
 
     @functools.cached_property
@@ -84,7 +94,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.memo: dict[str, bytes] = {}
-        self.scores = {i: score for i, score in vocabulary.pieces.values()}
+        self.scores = dict(zip(vocabulary.byte_ids, vocabulary.byte_scores)) | dict(vocabulary.pieces.values())
         self.characters = frozenset(piece.replace(SPACE, " ") for piece in vocabulary.pieces if len(piece) == 1)
         self.matcher = ahocorasick.Automaton()
         for piece, (i, score) in vocabulary.pieces.items():
@@ -96,9 +106,9 @@ class Encoder:
         found = self.matcher.iter(word)
         if self.characters.issuperset(word):
             return found
-        byte_ids, score = self.vocabulary.byte_ids, self.vocabulary.byte_score
+        byte_ids, scores = self.vocabulary.byte_ids, self.vocabulary.byte_scores
         raw = [(i, char.encode()) for i, char in enumerate(word) if char not in self.characters]
-        added = [(i, (1, _packed(*(byte_ids[byte] for byte in data)), score * len(data))) for i, data in raw]
+        added = [(i, (1, _packed(*(byte_ids[byte] for byte in data)), sum(scores[byte] for byte in data))) for i, data in raw]
         return sorted([*found, *added], key=lambda match: match[0])
 
     def best_ends(self, word: str, last_start: int) -> tuple[list[int], list[tuple[int, bytes] | None]]:
@@ -135,7 +145,7 @@ class Encoder:
         return np.frombuffer(self.ids_of(" " + text), np.int32) if text else _NO_IDS
 
     def _score(self, ids: bytes) -> int:
-        return sum(self.scores.get(i, self.vocabulary.byte_score) for i in np.frombuffer(ids, np.int32).tolist())
+        return sum(map(self.scores.__getitem__, np.frombuffer(ids, np.int32).tolist()))
 
     def _parts(self, text: str, entry: int, size: int) -> tuple[bytes, str, int]:
         """The ids of a chunk after its first ``entry`` characters and before its last word; that
@@ -253,13 +263,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     numbered = rows.where(F.length("text") > CHUNK).select(
         F.monotonically_increasing_id().alias("row"), "id", F.concat(F.lit(" "), "text").alias("text")
     )
-    last = F.ceil(F.length("text") / CHUNK).cast("int") - 1
-    long = numbered.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
-    size = F.least(F.lit(CHUNK), F.length("text") - F.col("chunk") * CHUNK)
-    piece = F.substring("text", F.col("chunk") * CHUNK + 1, F.lit(CHUNK + reach))
-    chunks = cut_lineage(long.select("row", "id", "chunk", size.alias("size"), piece.alias("text"))).repartition(
-        "row", "chunk"
-    )
+    pieces = numbered.mapInPandas(_cut_up(reach), f"row long, id {kind}, chunk int, size int, text string")
+    chunks = cut_lineage(pieces).repartition("row", "chunk")
     states = (
         chunks.mapInPandas(measure, "row long, chunk int, matrix binary")
         .groupBy("row")
@@ -275,6 +280,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     return short.union(joined).withColumnRenamed("id", id_col)
 
 
+def _cut_up(reach: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cuts texts into chunks, each with the ``reach`` characters after it."""
+
+    def cut_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row, key, text in zip(batch["row"], batch["id"], batch["text"]):
+                for first in range(0, len(text), CHUNK * CHUNKS_AT_ONCE):
+                    starts = range(first, min(len(text), first + CHUNK * CHUNKS_AT_ONCE), CHUNK)
+                    yield pd.DataFrame(
+                        {
+                            "row": row,
+                            "id": key,
+                            "chunk": [start // CHUNK for start in starts],
+                            "size": [min(CHUNK, len(text) - start) for start in starts],
+                            "text": [text[start : start + CHUNK + reach] for start in starts],
+                        }
+                    )
+
+    return cut_up
+
+
 def _slices(batch: pd.DataFrame, rows: int = 250) -> Iterator[pd.DataFrame]:
     """A batch in parts, so that results do not pile up in the worker."""
     for start in range(0, len(batch), rows):

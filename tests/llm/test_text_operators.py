@@ -206,4 +206,4 @@ def test_languages_on_held_out_labels(spark, sf001):
     model = learn_languages(documents.where(fold("doc_id", 4) != 2), "doc_id", "text", "lang")
     rows = predict_languages(documents.where(fold("doc_id", 4) == 2), model).join(documents, "doc_id").collect()
     assert np.mean([r.language == r.lang for r in rows]) > 0.97
-    assert {r.language for r in predict_languages(docs(spark, [None, "", "12 !"]), model).collect()} == {"und"}
+    assert {r.language for r in predict_languages(docs(spark, [None, "", "12 !", "½ ² ① Ⅷ"]), model).collect()} == {"und"}
