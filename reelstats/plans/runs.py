@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.plans import jobs, portable, upkeep
+from reelstats.plans import catalogue, jobs, portable, upkeep
 from reelstats.plans import sql_parts as q
 from reelstats.plans.workspace import new_store_root
 from reelstats.schemas import GENRE_LABELS, MOVIE_COLUMNS
@@ -235,6 +235,75 @@ LEFT JOIN ({_TAG_SUMMARIES.format(tags='left_tags')}) USING (mid)
 """
 
 
+# -- catalogue ------------------------------------------------------------------------
+
+SEARCHES = ("time travel", "The Silent HARBOR", "based on a true story", "très drôle", "submarine")
+
+
+def movie_search_job(spark: SparkSession, tables_dir: str, searches=SEARCHES) -> DataFrame:
+    """Publish the movie documents with an index of their words, then answer text searches from it with
+    the ten best matching movies each."""
+    store = jobs.new_store(spark, "search")
+    catalogue.publish_searchable_documents(store, _t(spark, tables_dir, "movies"), _t(spark, tables_dir, "tags"))
+    return catalogue.search_movies(store, searches)
+
+
+def _words_sql(text: str) -> str:
+    return f"unnest(regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{M}}\\p{{N}}]+'))"
+
+
+MOVIE_SEARCH_JOB_SQL = f"""
+WITH parts AS (
+  SELECT mid, 1 AS part, name AS value FROM movies UNION SELECT mid, 2, "describe" FROM movies
+  UNION SELECT mid, 3, actors FROM movies UNION SELECT mid, 4, directors FROM movies
+  UNION SELECT mid, 5, tag FROM tags WHERE mid IN (SELECT mid FROM movies)),
+words AS (SELECT mid, {_words_sql('value')} AS word FROM parts),
+counts AS (SELECT mid, word, count(*) AS tf FROM words GROUP BY mid, word),
+sizes AS (SELECT mid, coalesce(sum(tf), 0) AS len FROM (SELECT DISTINCT mid FROM movies) LEFT JOIN counts USING (mid) GROUP BY mid),
+facts AS (SELECT count(*) AS total, avg(len) AS average FROM sizes),
+holders AS (SELECT word, count(*) AS n FROM counts GROUP BY word),
+searches AS (SELECT DISTINCT search, {_words_sql('search')} AS word FROM (SELECT unnest({list(SEARCHES)}) AS search)),
+scores AS (
+  SELECT search, mid, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len / average)), 6) AS score
+  FROM searches JOIN counts USING (word) JOIN holders USING (word) JOIN sizes USING (mid), facts GROUP BY search, mid)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY score DESC, mid) AS rank, mid, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def tag_cleanup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace every stored tag by the most used spelling of it, in tags, lookup copies and movie
+    documents; returns (tag, kept, rows) for each tag as it was."""
+    store = jobs.new_store(spark, "tag-cleanup")
+    store.replace_all({table: _t(spark, tables_dir, table) for table in ("movies", "tags")})
+    return catalogue.clean_up_tags(store)
+
+
+def load_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a load of the raw lines would keep, remove and add for each table and movie."""
+    names = ("movies", "ratings", "tags", "movie_lines", "rating_lines", "tag_lines")
+    return catalogue.preview_load(*[_t(spark, tables_dir, name) for name in names])[0]
+
+
+def _preview_sql(table: str, columns: str, parsed: str) -> str:
+    return f"""
+SELECT '{table}' AS "table", mid, sum(least(old, new))::BIGINT AS kept, sum(greatest(old - new, 0))::BIGINT AS removed,
+       sum(greatest(new - old, 0))::BIGINT AS added
+FROM (SELECT {columns}, sum(old) AS old, sum(new) AS new
+      FROM (SELECT {columns}, 1 AS old, 0 AS new FROM {table} UNION ALL SELECT {columns}, 0, 1 FROM ({parsed}) WHERE ok)
+      GROUP BY {columns})
+GROUP BY mid"""
+
+
+LOAD_PREVIEW_JOB_SQL = " UNION ALL ".join(
+    [
+        _preview_sql("movies", _MOVIE_COLS, q.parsed_movie_lines()),
+        _preview_sql("ratings", 'uid, mid, score, "timestamp"', q.parsed_rating_lines()),
+        _preview_sql("tags", 'uid, mid, tag, "timestamp"', q.parsed_tag_lines()),
+    ]
+)
+
+
 # -- lookups --------------------------------------------------------------------------
 
 def _lookup(spark: SparkSession, tables_dir: str, table: str, key: str, split_by: str, ids) -> DataFrame:
