@@ -128,9 +128,11 @@ def movie_overview(store: TableStore) -> DataFrame:
     )
 
 
-def _removed_per_movie(rows: DataFrame, gone: DataFrame, name: str) -> DataFrame:
-    marked = rows.select("uid", "mid").join(gone.withColumn("gone", F.lit(True)), "uid", "left")
-    return marked.groupBy("mid").agg(F.count("gone").alias(name))
+def _removed_per_movie(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """How many rows of each movie are gone."""
+    counts = before.groupBy("mid").agg(F.count(F.lit(1)).alias("before"))
+    left = after.groupBy("mid").agg(F.count(F.lit(1)).alias("after"))
+    return counts.join(left, "mid", "left").select("mid", (F.col("before") - F.coalesce("after", F.lit(0))).alias(name))
 
 
 def forget_users(store: TableStore, uids: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -146,6 +148,8 @@ def forget_users(store: TableStore, uids: DataFrame) -> tuple[DataFrame, list[st
     """
     since = store.version()
     gone = uids.select(F.col(uids.columns[0]).cast("bigint").alias("uid")).where("uid IS NOT NULL").distinct()
+    # written once: Spark knows its size before it plans, and leaves large tables in place if it is small
+    gone = store.read_staged([store.stage("forgotten", gone)], gone.schema)
     copies = {clustered_copy_name(table, key) for table, key, _ in jobs.LOOKUP_COPIES}
     stored = {name: store.read(name) for name in store.tables()}
     personal = {name: rows for name, rows in stored.items() if "uid" in rows.columns and name not in copies}
@@ -157,15 +161,15 @@ def forget_users(store: TableStore, uids: DataFrame) -> tuple[DataFrame, list[st
         remaining[jobs.REJECTED_LINES] = (
             lines.withColumn("uid", writer).join(gone, "uid", "left_anti").select(*lines.columns)
         )
-    removed = _removed_per_movie(stored["ratings"], gone, "ratings_removed").join(
-        _removed_per_movie(stored["tags"], gone, "tags_removed"), "mid", "full"
-    ).na.fill(0, ["ratings_removed", "tags_removed"])
     tasks = {name: (lambda n=name, rows=rows: store.stage(n, rows)) for name, rows in remaining.items()}
-    written = jobs.concurrently({**tasks, ERASURE: lambda: store.stage(ERASURE, removed)})
+    written = jobs.concurrently(tasks)
 
     staged = jobs.Staged({name: ([written[name]], rows.schema) for name, rows in remaining.items()})
-    staged.replace[ERASURE] = ([written[ERASURE]], removed.schema)
     ratings, tag_rows = (store.read_staged(*staged.replace[name]) for name in ("ratings", "tags"))
+    removed = _removed_per_movie(stored["ratings"], ratings, "ratings_removed").join(
+        _removed_per_movie(stored["tags"], tag_rows, "tags_removed"), "mid", "full"
+    ).na.fill(0, ["ratings_removed", "tags_removed"])
+    staged.replace[ERASURE] = ([store.stage(ERASURE, removed)], removed.schema)
     documents = tags.movie_documents(stored["movies"], tag_rows)
     staged.replace[jobs.MOVIE_DOCUMENTS] = ([store.stage(jobs.MOVIE_DOCUMENTS, documents)], documents.schema)
     statistics = jobs.stage_statistics(store, stored["movies"], ratings)

@@ -79,3 +79,17 @@ def test_two_updates_of_one_version_conflict(spark, scratch_dir):
     with pytest.raises(CommitConflict):
         store.commit(replace={"numbers": ([made_from_it], spark.range(1).schema)}, since=since)
     assert store.read("numbers").count() == 4
+
+
+def test_few_forgotten_users_leave_ratings_in_place(spark, odd, monkeypatch):
+    store = runs._stored(spark, odd, "plan-test")
+    plans, stage = [], TableStore.stage
+
+    def seen(self, name, rows, **more):
+        plans.append((name, rows._jdf.queryExecution().executedPlan().toString()))
+        return stage(self, name, rows, **more)
+
+    monkeypatch.setattr(TableStore, "stage", seen)
+    upkeep.forget_users(store, spark.createDataFrame([(5,)], "id long"))
+    written = [plan for name, plan in plans if name == "ratings"]
+    assert written and all("hashpartitioning" not in plan for plan in written)
