@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.functions.time import year_month
 from reelstats.operators import tags, upsert
-from reelstats.operators.merge import merge_by_key
 from reelstats.plans import jobs
 from reelstats.schemas import MOVIES, RATINGS, TAGS
 from reelstats.sources.lines import LOADED, parse_rating_lines, parse_tag_lines
@@ -21,6 +21,7 @@ from reelstats.sources.store import TableStore
 
 DELIVERIES = "deliveries"  # one row for each that was applied
 ERASURE = "last_erasure"
+PARTS_AT_ONCE = 1_000_000  # sums and ratings that one task adds up
 MONTH_PARTS = T.StructType(
     [*jobs.MONTHLY_SCHEMA.fields, T.StructField("total", T.DoubleType()), T.StructField("scored", T.LongType())]
 )
@@ -39,13 +40,20 @@ def _updated_documents(store: TableStore, movies: DataFrame, all_tags: DataFrame
 
 
 def _updated_month_parts(store: TableStore, new_ratings: DataFrame) -> DataFrame:
-    """The stored sums per movie and month with those of new ratings added."""
-    new_parts = jobs.movie_month_parts(new_ratings)
+    """The stored sums per movie and month with new ratings added.
+
+    The number of partitions follows the number of rows, so a task never sums up many groups at once.
+    """
     if not store.exists("rate_more_recently_movies"):
         return jobs.movie_month_parts(store.read("ratings").unionByName(new_ratings))
     stored = store.spark.read.schema(MONTH_PARTS).parquet(*store.paths("rate_more_recently_movies"))
-    sums = [F.sum(name).alias(name) for name in ("count", "total", "scored")]
-    return merge_by_key(stored, new_parts, ["mid", "yearmonth"], sums)
+    added = new_ratings.select(
+        "mid", year_month(F.col("timestamp")).alias("yearmonth"), F.lit(1).cast("bigint").alias("count"),
+        F.col("score").alias("total"), F.col("score").isNotNull().cast("bigint").alias("scored"),
+    )
+    partitions = 1 + (stored.count() + new_ratings.count()) // PARTS_AT_ONCE
+    parts = stored.unionByName(added).repartition(partitions, "mid", "yearmonth")
+    return parts.groupBy("mid", "yearmonth").agg(*[F.sum(name).alias(name) for name in ("count", "total", "scored")])
 
 
 def _extended_copies(store: TableStore, table: str, new_rows: DataFrame) -> jobs.Staged:

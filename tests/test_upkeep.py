@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.operators import tags
 from reelstats.plans import jobs, runs, upkeep
@@ -81,6 +82,18 @@ def test_two_updates_of_one_version_conflict(spark, scratch_dir):
     assert store.read("numbers").count() == 4
 
 
+def test_tasks_add_up_few_sums_at_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(upkeep, "PARTS_AT_ONCE", 5000)
+    ratings = read_table(spark, sf001, "ratings")
+    store = jobs.new_store(spark, "sums-test")
+    jobs.refresh_statistics(store, read_table(spark, sf001, "movies"), ratings)
+    updated = upkeep._updated_month_parts(store, ratings)
+    twice = jobs.movie_month_parts(ratings.unionByName(ratings))
+    assert rows_of(updated) == rows_of(twice)
+    sizes = [r["count"] for r in updated.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * 5000 and len(sizes) > 8
+
+
 def test_few_forgotten_users_leave_ratings_in_place(spark, odd, monkeypatch):
     store = runs._stored(spark, odd, "plan-test")
     plans, stage = [], TableStore.stage
